@@ -119,7 +119,7 @@ class Marketplace:
     @cached_property
     def anchor(self):
         """Newest purchase time over all orders: the recency anchor."""
-        return marts.latest_purchase(self.master.select("order_purchase_timestamp"))
+        return marts.latest_purchase(self.orders)
 
     @cached_property
     def customer_summary(self) -> DataFrame:
@@ -144,3 +144,15 @@ class Marketplace:
     @cached_property
     def seller_summary(self) -> DataFrame:
         return marts.seller_summary(self.enriched_items, self.orders, self.customers)
+
+    @cached_property
+    def classification_base(self) -> DataFrame:
+        return marts.classification_base(self.master)
+
+    @cached_property
+    def regression_base(self) -> DataFrame:
+        return marts.regression_base(self.master)
+
+    @cached_property
+    def clustering_base(self) -> DataFrame:
+        return marts.clustering_base(self.rfm_delivered, self.customer_summary)

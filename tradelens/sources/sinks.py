@@ -1,25 +1,25 @@
 """Writing datasets and exports.
 
 Writes always overwrite, so rerunning a job replaces its output instead of
-appending to it.  Row counts come from an ``Observation`` attached to the
-write itself, so counting costs no second pass over the data.
+appending to it.  Row counts are read back from the written Parquet files,
+whose footers carry them, so counting costs no second pass over the data.
+(``Observation`` would do the same during the write, but in Spark 4.1 it
+leaves the session unserialisable for MLlib training summaries.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite a Parquet dataset and return the number of rows written."""
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_layer(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
