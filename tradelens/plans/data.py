@@ -25,6 +25,9 @@ class Marketplace:
         self.root = root
         self.overrides = dict(overrides or {})
         self._raw: dict[str, DataFrame] = {}
+        # Period labels, hours and calendar days are defined in UTC.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     # raw --------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:

@@ -536,3 +536,19 @@ def select_cohort(spark, root):
     return cohort(d.clustering_base, ids).select(
         "customer_unique_id", "recency_days", "frequency_orders", "monetary_value", "avg_items_per_order"
     )
+
+
+def chi_square_state_review(spark, root):
+    """Pearson independence tests of buyer state against the low-review label and the score."""
+    from tradelens.operators.stats import chi_square_test
+
+    d = _d(spark, root)
+    base = d.classification_base
+    out = chi_square_test(base, "customer_state", ["is_low_review", "review_score"])
+    export_table(out, d.path("exports", "chi_square_csv"))
+    return out
+
+
+def conform_features(spark, root):
+    """The fact table conformed to the scoring request schema (names, aliases, types, defaults)."""
+    return features.conform_features(_d(spark, root).master, keep=("order_id",))

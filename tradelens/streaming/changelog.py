@@ -1,0 +1,38 @@
+"""Exactly-once micro-batch sink: one folder per batch id.
+
+``foreachBatch`` may replay a micro-batch after a failure; writing it to a
+folder named by its batch id with ``overwrite`` makes the replay replace the
+first attempt instead of adding to it.  Reading the sink root sees every
+batch once (``batch_id`` becomes a partition column).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return write
+
+
+def read_changelog(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def run_to_end(writer_stream) -> None:
+    """Start a stream with an available-now trigger and wait until every source file is processed."""
+    query = writer_stream.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
