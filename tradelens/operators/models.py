@@ -110,22 +110,28 @@ def accuracy() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(metricName="accuracy")
 
 
+def _parallelism(df: DataFrame, parallelism: int | None) -> int:
+    """Settings fitted at once: by default as many as the cluster runs tasks in parallel."""
+    return parallelism or max(1, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def tune_holdout(train: DataFrame, estimator: Estimator, grid, evaluator, train_ratio: float = 0.8,
-                 parallelism: int = 2):
+                 parallelism: int | None = None):
     """80/20 search; returns (fitted TrainValidationSplitModel, [(params, score)])."""
     tvs = TrainValidationSplit(
         estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=train_ratio,
-        seed=SEED, parallelism=parallelism,
+        seed=SEED, parallelism=_parallelism(train, parallelism),
     )
     model = tvs.fit(train)
     return model, list(zip(grid, model.validationMetrics))
 
 
-def tune_kfold(train: DataFrame, estimator: Estimator, grid, evaluator, folds: int = 3, parallelism: int = 2):
+def tune_kfold(train: DataFrame, estimator: Estimator, grid, evaluator, folds: int = 3,
+               parallelism: int | None = None):
     """k-fold search; returns (fitted CrossValidatorModel, [(params, mean score)])."""
     cv = CrossValidator(
         estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=SEED,
-        parallelism=parallelism,
+        parallelism=_parallelism(train, parallelism),
     )
     model = cv.fit(train)
     return model, list(zip(grid, model.avgMetrics))

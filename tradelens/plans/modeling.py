@@ -60,13 +60,17 @@ class ModelingData(Marketplace):
         return model
 
     # splits ----------------------------------------------------------
+    # The bases are written before splitting: the exact time quantiles then scan a
+    # small written table instead of re-deriving the fact table for every pass.
     @cached_property
     def classification_split(self) -> DataFrame:
-        return self.materialise("classification_split", lambda: splits.split_by_time(self.classification_base))
+        base = self.materialise("classification_base", lambda: self.classification_base)
+        return self.materialise("classification_split", lambda: splits.split_by_time(base))
 
     @cached_property
     def regression_split(self) -> DataFrame:
-        return self.materialise("regression_split", lambda: splits.split_by_time(self.regression_base))
+        base = self.materialise("regression_base", lambda: self.regression_base)
+        return self.materialise("regression_split", lambda: splits.split_by_time(base))
 
     @cached_property
     def clustering_split(self) -> DataFrame:
