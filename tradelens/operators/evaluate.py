@@ -134,3 +134,8 @@ def silhouette(assignments: DataFrame, features: str = "features", prediction: s
     return ClusteringEvaluator(
         featuresCol=features, predictionCol=prediction, metricName="silhouette", distanceMeasure="squaredEuclidean"
     ).evaluate(assignments)
+
+
+def residuals(pred: DataFrame, key: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Label minus prediction for every row (no sampling)."""
+    return pred.select(key, F.col(label), F.col(prediction), (F.col(label) - F.col(prediction)).alias("residual"))

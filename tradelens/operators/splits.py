@@ -91,3 +91,11 @@ def oversample_minority(train: DataFrame, label: str, seed: int = 42) -> DataFra
         return train
     minority = train.where(F.col(label) == 1).sortWithinPartitions(*train.columns)
     return majority.unionByName(minority.sample(withReplacement=True, fraction=n0 / n1, seed=seed))
+
+
+def union_splits(*parts: DataFrame) -> DataFrame:
+    """Reassemble split parts by column name, keeping duplicates."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out

@@ -101,3 +101,24 @@ def scan_dataset(spark: SparkSession, root: str, name: str, required: bool = Tru
         if required:
             raise MissingInputError(f"dataset {name!r} not found under {root}")
         return None
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV with inferred column types (exploration only; jobs use declared schemas)."""
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
+
+
+def ingest_csv(spark: SparkSession, sources: Mapping[str, str], bronze_root: str) -> dict[str, int]:
+    """Land header CSVs as bronze Parquet, every column as text (casting happens in cleaning).
+
+    ``sources`` maps each raw table name to its CSV path; a missing table is an error.
+    """
+    from tradelens.sources.sinks import write_dataset
+
+    counts = {}
+    for name in RAW_SCHEMAS:
+        if name not in sources:
+            raise MissingInputError(f"no CSV given for raw table {name!r}")
+        df = spark.read.csv(sources[name], header=True, multiLine=True, escape='"')
+        counts[name] = write_dataset(df, f"{bronze_root.rstrip('/')}/{name}")
+    return counts
