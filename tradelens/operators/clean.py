@@ -196,19 +196,13 @@ def column_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 def impute_median(df: DataFrame, cols: list[str], medians: Mapping[str, float] | None = None) -> DataFrame:
     """Fill NULLs with each column's median (learned from ``df`` unless given).
 
-    Learned medians stay in the plan as a one-row aggregate joined on a
-    constant key (a broadcast of one row): nothing runs until the result is
-    used, and a query that never reads the filled columns prunes it away.
+    The medians come from one sketch aggregate over all columns; only those
+    few numbers reach the driver and return as literals.
     """
-    if medians is not None:
-        return df.withColumns(
-            {c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType)) for c in cols}
-        )
-    stats = df.agg(*[approx_quantile(c, 0.5).alias(f"_median_{c}") for c in cols]).withColumn("_one", F.lit(1))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one", "left")
-    return joined.withColumns(
-        {c: F.coalesce(F.col(c), F.col(f"_median_{c}").cast(df.schema[c].dataType)) for c in cols}
-    ).drop("_one", *[f"_median_{c}" for c in cols])
+    medians = medians if medians is not None else column_medians(df, cols)
+    return df.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType)) for c in cols}
+    )
 
 
 def clean_products(products: DataFrame) -> DataFrame:

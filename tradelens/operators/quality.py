@@ -126,27 +126,25 @@ def key_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def relationship_profile(tables: Mapping[str, DataFrame], relations=RELATIONS) -> DataFrame:
-    frames = []
+    """Per relation: rows and distinct keys (NULL counted once) on both sides.
+
+    Each side is a one-row aggregate tagged with its relation and side; the
+    sides are stacked and folded into one row per relation (no join).
+    """
+    sides = []
     for lt, lc, rt, rc in relations:
-        left = _distinct_with_null(tables[lt], lc).select(
-            F.col("rows").alias("left_rows"), F.col("distinct_keys").alias("left_distinct_keys")
-        )
-        right = _distinct_with_null(tables[rt], rc).select(
-            F.col("rows").alias("right_rows"), F.col("distinct_keys").alias("right_distinct_keys")
-        )
-        # Both sides are single-row aggregates; pairing them is a one-row join.
-        frames.append(
-            left.withColumn("_k", F.lit(1))
-            .join(right.withColumn("_k", F.lit(1)), "_k")
-            .select(
-                F.lit(f"{lt}.{lc}->{rt}.{rc}").alias("relation"),
-                "left_rows",
-                "left_distinct_keys",
-                "right_rows",
-                "right_distinct_keys",
-            )
-        )
-    return _union(frames)
+        name = f"{lt}.{lc}->{rt}.{rc}"
+        for side, table, col in (("left", lt, lc), ("right", rt, rc)):
+            sides.append(_distinct_with_null(tables[table], col).select(
+                F.lit(name).alias("relation"), F.lit(side).alias("side"), "rows", "distinct_keys"))
+    stacked = _union(sides)
+
+    return stacked.groupBy("relation").agg(
+        F.max(F.when(F.col("side") == "left", F.col("rows"))).alias("left_rows"),
+        F.max(F.when(F.col("side") == "left", F.col("distinct_keys"))).alias("left_distinct_keys"),
+        F.max(F.when(F.col("side") == "right", F.col("rows"))).alias("right_rows"),
+        F.max(F.when(F.col("side") == "right", F.col("distinct_keys"))).alias("right_distinct_keys"),
+    )
 
 
 # Business rules: (rule name, table, rule-breaking condition on a non-NULL value).
@@ -232,29 +230,34 @@ def timeline_audit(orders: DataFrame) -> DataFrame:
 
 
 def join_integrity(before: DataFrame, after: DataFrame, key: str = "order_id") -> DataFrame:
-    b = _distinct_with_null(before, key).select(
-        F.col("rows").alias("rows_before"),
-        (F.col("distinct_keys") - (F.col("nulls") > 0).cast("long")).alias("distinct_before"),
-    )
-    a_counts = after.agg(
+    """Rows and distinct keys before and after building the fact table, and its NULL money/score cells.
+
+    The three one-row aggregates are stacked as (measure, value) pairs and
+    folded into one row, so no join is needed.
+    """
+    b = _distinct_with_null(before, key)
+    a = _distinct_with_null(after, key)
+    nulls = after.agg(
         F.count_if(F.col("order_gmv").isNull()).alias("null_gmv"),
         F.count_if(F.col("payment_total_value").isNull()).alias("null_payment_total"),
         F.count_if(F.col("review_score").isNull()).alias("null_review_score"),
     )
-    a = _distinct_with_null(after, key).select(
-        F.col("rows").alias("rows_after"),
-        (F.col("distinct_keys") - (F.col("nulls") > 0).cast("long")).alias("distinct_after"),
-    )
-    one = F.lit(1).alias("_k")
-    return (
-        b.select("*", one)
-        .join(a.select("*", one), "_k")
-        .join(a_counts.select("*", one), "_k")
-        .select(
-            "rows_before", "rows_after", "distinct_before", "distinct_after",
-            "null_gmv", "null_payment_total", "null_review_score",
-        )
-    )
+
+    def pairs(df, mapping):
+        return df.select(F.inline(F.array(*[F.struct(F.lit(k).alias("m"), v.cast("long").alias("v"))
+                                             for k, v in mapping.items()])))
+
+    def distinct():
+        return F.col("distinct_keys") - (F.col("nulls") > 0).cast("long")
+
+    stacked = _union([
+        pairs(b, {"rows_before": F.col("rows"), "distinct_before": distinct()}),
+        pairs(a, {"rows_after": F.col("rows"), "distinct_after": distinct()}),
+        pairs(nulls, {c: F.col(c) for c in ("null_gmv", "null_payment_total", "null_review_score")}),
+    ])
+    names = ["rows_before", "rows_after", "distinct_before", "distinct_after",
+             "null_gmv", "null_payment_total", "null_review_score"]
+    return stacked.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).alias(n) for n in names])
 
 
 # Dashboard facets: (facet, column, is an array column, cap on values or None).

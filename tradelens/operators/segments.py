@@ -6,7 +6,7 @@ so the thresholds are computed on a table of at most k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VIP, CHURNED, AT_RISK, ACTIVE = "VIP", "Churned", "At Risk", "New / Active"
@@ -23,16 +23,15 @@ def segment_summary(assignments: DataFrame, cluster: str = "cluster") -> DataFra
 
 def label_segments(summary: DataFrame) -> DataFrame:
     """First match wins: VIP, Churned, At Risk, else New / Active (interpolated quantiles of means)."""
-    q = summary.agg(
-        F.percentile("avg_revenue", 0.75).alias("rev_q3"),
-        F.percentile("avg_orders", 0.75).alias("ord_q3"),
-        F.percentile("avg_orders", 0.25).alias("ord_q1"),
-        F.percentile("avg_recency", 0.75).alias("rec_q3"),
-        F.percentile("avg_recency", 0.5).alias("rec_med"),
-        F.lit(1).alias("_k"),
-    )
-    # ``q`` is a one-row aggregate of a table with one row per cluster.
-    joined = summary.withColumn("_k", F.lit(1)).join(F.broadcast(q), "_k")
+    # The windows span the per-cluster summary (at most k rows), not the customers.
+    every = Window.partitionBy(F.lit(1))
+    joined = summary.withColumns({
+        "rev_q3": F.percentile("avg_revenue", 0.75).over(every),
+        "ord_q3": F.percentile("avg_orders", 0.75).over(every),
+        "ord_q1": F.percentile("avg_orders", 0.25).over(every),
+        "rec_q3": F.percentile("avg_recency", 0.75).over(every),
+        "rec_med": F.percentile("avg_recency", 0.5).over(every),
+    })
     name = (
         F.when((F.col("avg_revenue") >= F.col("rev_q3")) & (F.col("avg_orders") >= F.col("ord_q3")), VIP)
         .when((F.col("avg_recency") >= F.col("rec_q3")) & (F.col("avg_orders") <= F.col("ord_q1")), CHURNED)

@@ -73,12 +73,12 @@ def train_als_recommender(spark, root):
             "user_idx", (F.col("pos") + 1).alias("rank"), F.col("r.item_idx").alias("item_idx")
         )
         ranking = evaluate.ranking_metrics(flat, held.select("user_idx", "item_idx"), "user_idx", "item_idx", TOP_N)
-        rows.append(
-            rating.select(F.lit(split).alias("split"), "*").withColumn("_k", F.lit(1)).join(
-                ranking.withColumn("_k", F.lit(1)), "_k"
-            ).drop("_k", "users")
-        )
-    out = rows[0].unionByName(rows[1])
+        r, k = rating.first(), ranking.first()
+        rows.append((split, r["total_rows"], r["scorable_rows"], r["rmse"], k["precision_at_10"],
+                     k["recall_at_10"], k["map_at_10"], k["ndcg_at_10"]))
+    out = spark.createDataFrame(rows, "split string, total_rows long, scorable_rows long, rmse double, "
+                                      "precision_at_10 double, recall_at_10 double, map_at_10 double, "
+                                      "ndcg_at_10 double")
     metrics = [r.asDict() for r in out.collect()]
     d.spark.createDataFrame([(json.dumps(metrics, default=str),)], "metrics string").write.mode("overwrite").json(
         d.path("metrics", "als")
