@@ -39,7 +39,10 @@ def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
             else F.col(f.name)
             for f in df.schema.fields
         ]
-        df.select(cols).write.mode("overwrite").option("header", True).csv(path)
+        # Keep surrounding white space (the CSV writer trims it by default).
+        df.select(cols).write.mode("overwrite").options(
+            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     elif fmt == "json":
         df.write.mode("overwrite").json(path)
     else:
