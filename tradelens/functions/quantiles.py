@@ -6,9 +6,8 @@ Three kinds are needed:
   error of ``1 / accuracy`` (``percentile_approx``: a mergeable sketch, so it
   runs map-side and never gathers a column in one task).
 * ``exact_quantiles_disc`` - the smallest value ``v`` with at least ``p * n``
-  values ``<= v``.  A sketch brackets the answer, then only the values inside
-  the bracket are counted exactly; the bracket widens until it provably holds
-  the answer.
+  values ``<= v``, by repeated bounded histograms that narrow in on the
+  value (every pass distributed, at most a fixed number of rows returned).
 * ``interpolated_quantiles`` - linear interpolation between order statistics
   (position ``p * (n - 1)``), computed per group from a (value, count)
   histogram, which is exact and small when values are whole days or similar.
@@ -30,55 +29,70 @@ def approx_quantile(c: str | Column, p: float | list[float], accuracy: int = DEF
 
 
 def exact_quantiles_disc(
-    df: DataFrame, col: str, probs: list[float], accuracy: int = 10_000
+    df: DataFrame, col: str, probs: list[float], buckets: int = 100_000
 ) -> tuple[int, list[object]]:
-    """Exact lower quantiles of a non-NULL numeric column; returns (n, values).
-
-    Only a handful of scalars reach the driver: the count, the sketch
-    brackets and one answer per probability.
+    """Exact lower quantiles of a numeric column (NULLs ignored); returns (n, values).
+
+    The answer for ``p`` is the smallest value with at least ``p * n`` values
+    at or below it.  Each pass is one distributed aggregation into at most
+    ``buckets`` equal-width value buckets; only the bucket holding the target
+    rank is refined in the next pass, and once a bucket holds few enough rows
+    its distinct values are counted exactly.  At most ``buckets`` small rows
+    reach the driver per pass, whatever the data size.
     """
-    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    eps = 3.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    head = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("b"),
-    ).first()
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    head = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = int(head["n"])
     if n == 0:
         return 0, [None for _ in probs]
-    bounds = head["b"]
-    answers: list[object] = []
-    for i, p in enumerate(probs):
-        lo, hi = bounds[i], bounds[len(probs) + i]
-        target = p * n
-        while True:
-            answer = _disc_in_bracket(values, lo, hi, target)
-            if answer is not None:
-                answers.append(answer)
-                break
-            # The sketch guarantee was not enough (or the bracket was clipped): widen to everything.
-            lo, hi = None, None
+    # The rank to reach: ceil(p * n), guarded against binary rounding (0.7 * 20 = 14.000000000000002).
+    targets = [max(1, math.ceil(p * n - 1e-9)) for p in probs]
+    answers = [_refine(values, head["lo"], head["hi"], t, buckets) for t in targets]
+    typed = df.schema[col].dataType
+    if typed.typeName() in ("long", "integer", "short", "byte"):
+        answers = [int(a) for a in answers]
     return n, answers
 
 
-def _disc_in_bracket(values: DataFrame, lo, hi, target: float):
-    """Smallest v in [lo, hi] with count(<= v) >= target, or None if not inside the bracket."""
-    if lo is None:
-        below = 0
-        inside = values
-    else:
-        below = values.where(F.col("v") < F.lit(lo)).count()
-        if below >= target and target > 0:
-            return None
-        inside = values.where(F.col("v").between(F.lit(lo), F.lit(hi)))
-    counts = inside.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    running = counts.withColumn("cum", F.sum("c").over(Window.orderBy("v")) + F.lit(below))
-    row = running.where(F.col("cum") >= F.lit(math.ceil(target - 1e-9) if target > 0 else 0)).agg(
-        F.min("v").alias("v")
-    ).first()
-    return row["v"] if row is not None else None
+def _refine(values: DataFrame, lo: float, hi: float, target: int, buckets: int):
+    """Smallest v in [lo, hi] whose count of values <= v reaches ``target``."""
+    below = 0
+    while True:
+        inside = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+        if hi == lo:
+            return lo
+        width = (hi - lo) / buckets
+        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(buckets - 1))
+        hist = sorted(
+            (int(r["b"]), int(r["c"]))
+            for r in inside.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
+        )
+        total = sum(c for _, c in hist)
+        if total <= buckets:
+            exact = sorted(
+                (r["v"], int(r["c"]))
+                for r in inside.groupBy("v").agg(F.count(F.lit(1)).alias("c")).collect()
+            )
+            running = below
+            for v, c in exact:
+                running += c
+                if running >= target:
+                    return v
+            return exact[-1][0]
+        running = below
+        for idx, c in hist:
+            if running + c >= target:
+                below = running
+                new_lo = lo + idx * width
+                new_hi = hi if idx == buckets - 1 else lo + (idx + 1) * width
+                # Values equal to the upper edge belong to the next bucket, except in the last one.
+                if idx != buckets - 1:
+                    edge = values.where((F.col("v") >= F.lit(new_lo)) & (F.col("v") < F.lit(new_hi)))
+                    top = edge.agg(F.max("v").alias("m")).first()["m"]
+                    new_hi = top if top is not None else new_lo
+                lo, hi = new_lo, new_hi
+                break
+            running += c
 
 
 def interpolated_quantiles(
