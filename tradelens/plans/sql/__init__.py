@@ -19,5 +19,9 @@ def reference_sql() -> dict[str, str]:
     for f in sorted(_HERE.glob("*.sql")):
         if f.stem == "base":
             continue
-        out[f.stem] = f"WITH {base}\n{f.read_text().strip()}"
+        body = f.read_text().strip()
+        if body[:5].upper() == "WITH ":
+            out[f.stem] = f"WITH {base},\n{body[5:]}"
+        else:
+            out[f.stem] = f"WITH {base}\n{body}"
     return out
