@@ -139,10 +139,10 @@ def test_saved_scoring_pipeline_reloads_to_same_predictions(spark, sf0001):
 
 
 def test_history_rounds_are_exact(spark, sf001):
-    """Starting from one partner per product (many rounds) gives the all-partners result."""
+    """Bounded rounds from one partner per product give the same result as the direct join."""
     from tradelens.operators.recommend import recommend_from_history
 
     m = Marketplace(spark, sf001)
-    narrow = sorted(tuple(r) for r in recommend_from_history(m.interactions, m.baskets, 10, partners=1).collect())
-    wide = sorted(tuple(r) for r in recommend_from_history(m.interactions, m.baskets, 10, partners=10**6).collect())
+    narrow = sorted(tuple(r) for r in recommend_from_history(m.interactions, m.baskets, 10, partners=1, direct_limit=0).collect())
+    wide = sorted(tuple(r) for r in recommend_from_history(m.interactions, m.baskets, 10).collect())
     assert narrow == wide and narrow
