@@ -4,13 +4,12 @@ A benchmark item is compared with every stretch of a document that has as many
 words as the item.  Both get a SimHash over their word shingles; a multi-index
 over eight-bit blocks returns every item within the bit radius, since of eight
 blocks one must lie within an eighth of it.  Each candidate is then verified by
-the exact similarity of the two weighted shingle sets.  Stretches that share no
-shingle with any item cannot reach the threshold and are skipped.
+the exact similarity of the two weighted shingle sets.  Stretches with too few
+shingles of any item to reach the threshold are skipped.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,21 +26,22 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 RADIUS = 20
 BLOCK_CHARS = 20_000_000
-_WORD = re.compile(r"\w+")
+#: Words end at white space, controls and ASCII punctuation.
+_SPACED = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _BYTES = np.arange(256, dtype=np.uint8)
 
 
 class WordHashes(dict):
     """64-bit hash of each word, computed once."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
     def of(self, text: str | None) -> np.ndarray:
         if len(self) > 1_000_000:
             self.clear()
-        words = _WORD.findall((text or "").lower())
+        words = (text or "").lower().encode().translate(_SPACED).split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
@@ -104,11 +104,15 @@ class ItemIndex:
 
     def _matches_of_length(self, own, shared, n_words, size, entry, least):
         group, marks, near = entry
-        spread = np.zeros(len(own) + 1, np.int64)  # starts of the stretches that hold a shared shingle
-        np.add.at(spread, np.maximum(shared - size + 1, 0), 1)
-        np.add.at(spread, shared + 1, -1)
-        starts = np.flatnonzero(np.cumsum(spread[:-1]) > 0)
-        starts = np.unique(np.minimum(starts, max(len(own) - size, 0)))
+        known = np.zeros(len(own) + 1, np.int32)  # shingles of any item before each place
+        known[shared + 1] = 1
+        np.cumsum(known, out=known)
+        starts = np.arange(max(len(own) - size, 0) + 1)
+        ends = np.minimum(starts + size, len(own))
+        needed = least * (ends - starts + size) / (1 + least)
+        starts = starts[known[ends] - known[starts] >= needed - 1e-9]
+        if not len(starts):
+            return
         best: dict[int, tuple[float, int]] = {}
         for part in np.array_split(starts, len(starts) // 20_000 + 1):
             low, high = part[0], min(part[-1] + size, len(own))
@@ -119,11 +123,12 @@ class ItemIndex:
             candidate = np.zeros((len(part), len(group)), bool)
             for block in range(8):
                 candidate |= near[block][window[:, block]]
-            for w, i in zip(*np.nonzero(candidate)):
-                if np.bitwise_count(window[w] ^ marks[i]).sum() <= self.radius:
-                    score = similarity(own[part[w] : ends[w]], group[i][1])
-                    if score >= least and score > best.get(i, (0.0, 0))[0]:
-                        best[i] = score, int(part[w])
+            at, item = np.nonzero(candidate)
+            close = np.bitwise_count(window[at] ^ marks[item]).sum(axis=1) <= self.radius
+            for w, i in zip(at[close], item[close]):
+                score = similarity(own[part[w] : ends[w]], group[i][1])
+                if score >= least and score > best.get(i, (0.0, 0))[0]:
+                    best[i] = score, int(part[w])
         for i, (score, start) in best.items():
             yield group[i][0], score, start, n_words
 
