@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import stored, table
 
 FREQUENT_WORDS = 300_000
+FREQUENT_PAIRS = 500_000
 DISCOUNTED = 5
 FLUSH_WORDS = 400_000
 END = b"\n"  # no word can be white space
@@ -119,14 +120,15 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     room = total + kinds + 1
 
     head = counts.orderBy(F.desc("total"), "word").limit(frequent_words).toArrow()
-    names, own = head["word"].to_pylist(), head["total"].to_numpy()
+    names, own = head["word"].to_pylist(), head["total"].to_numpy().copy()
+    starts = own[names.index(END)] if END in names else 0
     frequent = spark.sparkContext.broadcast(names)
+    del head, names
     pairs = count_pairs(learned, frequent)
     factors = F.coalesce(F.get(F.array(*map(F.lit, discounts(pairs))), F.col("count").cast("int") - 1), F.lit(1.0))
 
     # One row per frequent word and one for the start of a text: bounded, so it may travel whole.
-    starts = own[names.index(END)] if END in names else 0
-    sizes = spark.createDataFrame(pa.table({"id": np.arange(len(own) + 1), "seen": np.append(own, starts)}))
+    sizes = stored(spark.createDataFrame(pa.table({"id": np.arange(len(own) + 1), "seen": np.append(own, starts)})))
     chance = (F.col("seen") + 1) / F.lit(float(room))
     after = F.broadcast(sizes.select(F.col("id").alias("after"), chance.alias("alone")))
     before = F.broadcast(sizes.select(F.col("id").alias("before"), F.col("seen").alias("contexts")))
@@ -138,28 +140,29 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     freed = known.groupBy("before").agg(((1 - F.sum("chance")) / (1 - F.sum("alone"))).alias("weight")).toArrow()
     backoff = np.zeros(len(own) + 1)
     backoff[freed["before"].to_numpy()] = np.log10(freed["weight"].to_numpy())
-    weights = F.broadcast(spark.createDataFrame(pa.table({"before": np.arange(len(backoff)), "backoff": backoff})))
+    weights = F.broadcast(stored(spark.createDataFrame(pa.table({"before": np.arange(len(backoff)), "backoff": backoff}))))
     pair_amounts = known.join(weights, "before").select(
-        F.col("pair").alias("key"), F.lit(0.0).alias("word"), F.lit(0).alias("known"),
-        (F.log10("chance") - F.log10("alone") - F.col("backoff")).alias("pair"))
+        F.col("pair").alias("key"), "count", F.lit(0.0).alias("word"), F.lit(0).alias("known"),
+        (F.log10("chance") - F.log10("alone") - F.col("backoff")).cast("float").alias("pair"))
+    common = pair_amounts.orderBy(F.desc("count"), "key").limit(FREQUENT_PAIRS).select("key", "pair").toArrow().sort_by("key")
 
     @F.arrow_udf("long")
     def word_key(column: pa.Array) -> pa.Array:
         return pa.array([_word_key(w) for w in column.to_pylist()], pa.int64())
 
     word_amounts = counts.select(
-        word_key("word").alias("key"), F.log10(F.col("total") + 1).alias("word"), F.lit(1).alias("known"), F.lit(0.0).alias("pair"))
-    amounts = pair_amounts.unionByName(word_amounts)
+        word_key("word").alias("key"), F.log10(F.col("total") + 1).alias("word"), F.lit(1).alias("known"), F.lit(0.0).cast("float").alias("pair"))
+    amounts = pair_amounts.drop("count").unionByName(word_amounts)
 
-    sent = spark.sparkContext.broadcast((names, np.append(np.log10(own + 1.0), 0.0), backoff))
+    sent = spark.sparkContext.broadcast((
+        np.append(np.log10(own + 1.0), 0.0), backoff, common["key"].to_numpy(), common["pair"].to_numpy()))
     schema = "row long, key long, doc_id long, n_tokens long, n_known long, word_sum double, backoff_sum double"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, amount, weight = sent.value
-        ids = _Ids(zip(names, range(len(names))))
+        ids = _Ids(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                yield from _text_rows(batch.slice(begin, 500), ids, amount, weight)
+                yield from _text_rows(batch.slice(begin, 500), ids, *sent.value)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left")
@@ -177,16 +180,24 @@ def _word_key(word: bytes) -> int:
     return (xxhash.xxh64_intdigest(word) >> 1) + _WORD_KEYS
 
 
-def _text_rows(batch: pa.RecordBatch, ids: _Ids, amount: np.ndarray, weight: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row with each text's own sums, and a row for every pair and rare word that must be looked up."""
+def _text_rows(batch: pa.RecordBatch, ids: _Ids, amount: np.ndarray, weight: np.ndarray, common: np.ndarray,
+               common_amount: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row with each text's own sums, and a row for every rarer pair and word that must be looked up.
+
+    The most frequent pairs are summed here, so no hot pair reaches the shuffle.
+    """
     keys, sizes, totals = [], [], []
     for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
         tokens, own = _numbered(ids, text.as_py())
         rare = [_word_key(tokens[i]) for i in np.flatnonzero(own < 0)]
-        keys += [np.array([_TEXT_KEYS + row], np.int64), np.sort(_pairs(own, len(ids))), np.array(rare, np.int64)]
+        pairs = np.sort(_pairs(own, len(ids)))
+        at = np.minimum(np.searchsorted(common, pairs), max(len(common) - 1, 0))
+        hit = common[at] == pairs if len(common) else np.zeros(len(pairs), bool)
+        keys += [np.array([_TEXT_KEYS + row], np.int64), pairs[~hit], np.array(rare, np.int64)]
         sizes.append(sum(map(len, keys[-3:])))
         contexts = own[:-1][own[:-1] >= 0]
-        totals.append((len(tokens), len(tokens) - len(rare), amount[own[own >= 0]].sum(), weight[-1] + weight[contexts].sum()))
+        totals.append((len(tokens), len(tokens) - len(rare), amount[own[own >= 0]].sum(),
+                       weight[-1] + weight[contexts].sum() + common_amount[at[hit]].sum(dtype=np.float64)))
     if not sizes:
         return
     first = np.cumsum(sizes) - sizes
