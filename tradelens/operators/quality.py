@@ -279,3 +279,15 @@ def facet_values(master: DataFrame, facets=FACETS) -> DataFrame:
             distinct = distinct.orderBy("value").limit(cap)
         frames.append(distinct.select(F.lit(facet).alias("facet"), "value"))
     return _union(frames)
+
+
+def contract_audit(datasets: dict[str, tuple[DataFrame, list[str], str]]) -> DataFrame:
+    """Per dataset ``name: (rows, key columns, critical column)``: rows, distinct keys and NULL share."""
+    audits = []
+    for name, (df, key, critical) in datasets.items():
+        keys = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(critical).isNull().cast("long")).alias("_null"))
+        share = F.coalesce(F.try_divide(F.sum("_null"), F.sum("_n")), F.lit(0.0))
+        audits.append(keys.agg(
+            F.lit(name).alias("dataset_name"), F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_key_count"), F.round(share, 4).alias("critical_null_ratio")))
+    return reduce(DataFrame.unionByName, audits)

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import clean, features, marts, splits
+from tradelens.operators import clean, features, marts, quality, splits
 from tradelens.operators.features import CLASSIFICATION_NUMERICS, CLUSTERING_NUMERICS, REGRESSION_NUMERICS
 from tradelens.plans.data import Marketplace
 from tradelens.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -216,6 +216,23 @@ def build_gold_datasets(spark, root):
     return spark.createDataFrame(list(gold(wh).items()), "dataset string, rows long")
 
 
+#: Key and critical column of each model dataset.
+GOLD_CONTRACTS = {
+    "classification_base": (["order_id"], "is_low_review"),
+    "regression_base": (["order_id"], "order_gmv"),
+    "clustering_base": (["customer_unique_id"], "monetary_value"),
+    "indexed_interactions": (["customer_unique_id", "product_id"], "rating"),
+    "baskets": (["order_id"], "items"),
+}
+
+
+def contract_audit(spark, root):
+    """Grain and label of the model datasets as they are stored after a build."""
+    build_gold_datasets(spark, root)
+    wh = Warehouse(spark, root)
+    return quality.contract_audit({n: (wh.read("gold", n), *c) for n, c in GOLD_CONTRACTS.items()})
+
+
 def split_gold_datasets(spark, root):
     wh = Warehouse(spark, root)
     ingest(wh)

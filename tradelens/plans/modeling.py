@@ -4,12 +4,11 @@
 fitted artefacts.  Feature sets are written once under the output root and
 read back, which cuts their lineage before iterative training; fitted
 pipelines are saved next to them and reloaded by the scoring jobs, so a
-model is trained once per data root and every consumer sees the same one.
+model is trained once per state of the data and every consumer sees the same one.
 """
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,8 +19,9 @@ from pyspark.sql import functions as F
 from tradelens.operators import evaluate, features, models, segments, splits
 from tradelens.operators.features import CLASSIFICATION_NUMERICS, CLUSTERING_NUMERICS, REGRESSION_NUMERICS
 from tradelens.plans.data import Marketplace
+from tradelens.schemas import RAW_TABLES
 from tradelens.sources.sinks import export_table, write_dataset
-from tradelens.workspace import output_path
+from tradelens.workspace import files_digest, output_path
 
 ARTEFACT_VERSION = "v1"
 HELD_OUT = ("val", "test")
@@ -39,7 +39,9 @@ class ModelingData(Marketplace):
 
     @cached_property
     def key(self) -> str:
-        return hashlib.sha1(f"{ARTEFACT_VERSION}:{self.root}".encode()).hexdigest()[:16]
+        """Names the artefacts of this data: other files under the same root get artefacts of their own."""
+        paths = [self.overrides.get(t, f"{self.root.rstrip('/')}/{t}.parquet") for t in RAW_TABLES]
+        return f"{ARTEFACT_VERSION}-{files_digest(self.spark, paths)}"
 
     def path(self, *parts: str) -> str:
         return output_path(self.spark, "artefacts", self.key, *parts)

@@ -138,6 +138,10 @@ def top_rules(spark, root):
     return patterns.top_rules(_Mined(_d(spark, root)).rules(), 0.001, 0.1, 30)
 
 
+def rules_by_confidence(spark, root):
+    return patterns.rules_by_confidence(_Mined(_d(spark, root)).rules())
+
+
 def mine_basket_rules(spark, root):
     """The mining job: baskets -> itemsets and rules, written with a metrics record."""
     d = _d(spark, root)

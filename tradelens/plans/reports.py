@@ -263,6 +263,11 @@ def customers_by_state(spark, root):
     return analytics.customers_by_state(_m(spark, root).customers)
 
 
+def cohort_retention(spark, root):
+    m = _m(spark, root)
+    return analytics.cohort_retention(m.orders, m.customers)
+
+
 def sellers_by_state(spark, root):
     m = _m(spark, root)
     return analytics.sellers_by_state(m.sellers, m.seller_summary)

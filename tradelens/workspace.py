@@ -9,7 +9,9 @@ temporary folder, so nothing on a cluster lands on one machine's disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,23 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def files_digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Digest of the names, sizes and change times of all files at or below ``paths``.
+
+    It changes whenever the data does, so results stored under it
+    are never taken for those of other data.  Files are listed through
+    Spark's file systems, hence in any store that Spark reads.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for name in paths:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
