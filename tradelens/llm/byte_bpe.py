@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -20,15 +21,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import table
+from tradelens.llm.common import chunks, table
 
 #: The split pattern of the byte-level vocabulary; letters, the usual case, are tried first.
 PRE_TOKENS = regex.compile(
     r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 )
 LONG_WORD = 2_000
-MAX_CACHED_WORDS = 1_000_000
-CHUNK_CHARS = 2_000_000
+MAX_CACHED_WORDS = 200_000
+CHUNK_BYTES = 1_000_000
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -200,47 +201,22 @@ def load_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def chunks(lengths: list[int], limit: int):
-    """Ranges of neighbouring items whose lengths add up to about ``limit``."""
-    start = total = 0
-    for i, n in enumerate(lengths):
-        total += n
-        if total >= limit:
-            yield start, i + 1
-            start, total = i + 1, 0
-    if start < len(lengths):
-        yield start, len(lengths)
-
-
 def encode_text(text: Column, vocab: str) -> Column:
-    """Token ids of a text as ``array<int>``; a NULL text has none."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe, texts = load_bpe(vocab), texts.to_pylist()
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for start, end in chunks([len(t or "") for t in texts], CHUNK_CHARS):
-            part, lengths = bpe.encode([t or "" for t in texts[start:end]])
-            ids.append(part)
-            counts.append(lengths)
-        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+    """Token ids of a text and the text decoded from them, as ``struct<ids:array<int>,decoded:string>``."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_bpe(vocab)
+        for batch in batches:
+            for start, end in chunks(batch, CHUNK_BYTES):
+                ids, counts = bpe.encode([t or "" for t in batch[start:end].to_pylist()])
+                ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+                texts = pa.array([bpe.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)), texts], names=["ids", "decoded"])
 
     return encode(text)
 
 
-def decode_ids(ids: Column, vocab: str) -> Column:
-    """Text of an ``array<int>`` of token ids, special tokens included."""
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        bpe, flat = load_bpe(vocab), rows.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(np.append(0, rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-        return pa.array([bpe.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.string())
-
-    return decode(ids)
-
-
 def default_vocab(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -252,8 +228,8 @@ def encode_documents(docs: DataFrame, vocab: str | None = None) -> DataFrame:
     columns with the added names are replaced.
     """
     vocab = vocab or default_vocab()
-    encoded = docs.drop("token_ids", "decoded").withColumn("token_ids", encode_text(F.col("text"), vocab))
-    return encoded.withColumn("decoded", decode_ids(F.col("token_ids"), vocab))
+    encoded = docs.drop("token_ids", "decoded").withColumn("_tokens", encode_text(F.col("text"), vocab))
+    return encoded.withColumns({"token_ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

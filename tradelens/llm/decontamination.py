@@ -39,7 +39,7 @@ class WordHashes(dict):
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        if len(self) > 1_000_000:
+        if len(self) > 400_000:
             self.clear()
         words = (text or "").lower().encode().translate(_SPACED).split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

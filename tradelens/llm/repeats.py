@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import stored, table
+from tradelens.llm.common import chunks, stored, table
 
 LENGTH = 100
 GRAM = 20
 MAX_RUN = 81
 CHUNK_BYTES = 1 << 18
-SORTED_WINDOWS = 400_000
+SORTED_WINDOWS = 100_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -119,18 +119,13 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     A known repeat has ``first`` below zero: ``-1 - first``.
     """
     for batch in batches:
-        texts = [t.as_py() or b"" for t in batch.column("bytes")]
-        parts, start = [], 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= CHUNK_BYTES):
-                size += len(texts[end])
-                end += 1
-            sizes = np.array([len(t) for t in texts[start:end]])
+        parts = []
+        for start, end in chunks(batch.column("bytes"), CHUNK_BYTES):
+            texts = [t or b"" for t in batch.column("bytes")[start:end].to_pylist()]
+            sizes = np.array([len(t) for t in texts])
             ends = np.cumsum(sizes)
-            owner, *rest = window_runs(np.frombuffer(b"".join(texts[start:end]), np.uint8), ends - sizes, ends)
+            owner, *rest = window_runs(np.frombuffer(b"".join(texts), np.uint8), ends - sizes, ends)
             parts.append((owner + start, *rest))
-            start = end
         if not parts:
             continue
         owner, first, last, key, content = (np.concatenate(c) for c in zip(*parts))
@@ -255,23 +250,28 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
+def _remaining(data: bytes, spans: list[dict]) -> tuple[bytes, int]:
+    """The bytes outside all windows that start in ``spans``, and the number of separate cuts."""
+    end, parts, cuts = 0, [], 0
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
+        if first > end or not cuts:
+            parts.append(data[end:first])
+            cuts += 1
+        end = max(end, last + LENGTH)
+    return b"".join([*parts, data[end:]]), cuts
+
+
 def _cut(text: Column, spans: Column) -> Column:
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        kept, removed, counts = [], [], []
-        for value, found in zip(texts, ranges):
-            data, end, parts, n = value.as_py() or b"", 0, [], 0
-            for first, last in sorted((s["first"], s["last"]) for s in found.as_py() or ()):
-                if first > end or not n:
-                    parts.append(data[end:first])
-                    n += 1
-                end = max(end, last + LENGTH)
-            kept.append(b"".join([*parts, data[end:]]))
-            removed.append(len(data) - len(kept[-1]))
-            counts.append(n)
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64())],
-            names=["kept", "n_removed", "n_spans"])
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, ranges in batches:
+            for start, end in chunks(texts, CHUNK_BYTES):
+                whole = texts[start:end].to_pylist()
+                kept, cuts = zip(*(_remaining(t, r or ()) for t, r in zip(whole, ranges[start:end].to_pylist())))
+                removed = [len(t) - len(k) for t, k in zip(whole, kept)]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(cuts, pa.int64())],
+                    names=["kept", "n_removed", "n_spans"])
 
     return cut(F.coalesce(text, F.lit("")).cast("binary"), spans)
 
@@ -305,8 +305,10 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     cut = remove_repeats(docs)
 
     @F.arrow_udf("string")
-    def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([(k.as_py() or b"").decode("utf-8", "ignore") for k in kept], pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for kept in batches:
+            for start, end in chunks(kept, CHUNK_BYTES):
+                yield pa.array([(k or b"").decode("utf-8", "ignore") for k in kept[start:end].to_pylist()], pa.string())
 
     text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
     left = (F.col("n_removed") == 0) | (F.length(F.trim(text)) > 0)
