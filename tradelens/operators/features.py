@@ -120,38 +120,49 @@ def prepare(df: DataFrame, numerics: list[str], label: str | None) -> DataFrame:
 
 # ------------------------------------------------------------ conforming ----
 
-# Scoring request fields: (name, accepted aliases, Spark type, default when missing or NULL, required).
+#: Scoring request fields: name, accepted aliases and Spark type.
 REQUEST_SPEC = (
-    ("items_per_order", ("items", "item_count", "n_items"), "double", 2.0, False),
-    ("unique_products_per_order", ("products", "product_count"), "double", 2.0, False),
-    ("unique_categories_per_order", ("categories", "category_count"), "double", 1.0, False),
-    ("max_payment_installments", ("installments", "payment_installments"), "double", 1.0, False),
-    ("same_state_any_seller_flag", ("same_state", "same_state_flag"), "double", 1.0, False),
-    ("customer_state", ("state", "buyer_state"), "string", "SP", False),
-    ("review_comment_message", ("review_text", "comment"), "string", "", False),
-    ("avg_product_weight_g", ("weight", "product_weight_g"), "double", 800.0, False),
-    ("order_freight_value", ("freight", "freight_value"), "double", 18.0, False),
+    ("items_per_order", ("items", "item_count", "n_items"), "double"),
+    ("unique_products_per_order", ("products", "product_count"), "double"),
+    ("unique_categories_per_order", ("categories", "category_count"), "double"),
+    ("max_payment_installments", ("installments", "payment_installments"), "double"),
+    ("same_state_any_seller_flag", ("same_state", "same_state_flag"), "double"),
+    ("customer_state", ("state", "buyer_state"), "string"),
+    ("review_comment_message", ("review_text", "comment"), "string"),
+    ("avg_product_weight_g", ("weight", "product_weight_g"), "double"),
+    ("order_freight_value", ("freight", "freight_value"), "double"),
 )
+FREE_TEXT = ("review_comment_message",)
 
 
 def _norm(name: str) -> str:
     return "_".join(name.strip().lower().replace("-", " ").split())
 
 
-def conform_features(df: DataFrame, spec=REQUEST_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
+def learn_defaults(train: DataFrame, spec=REQUEST_SPEC) -> dict[str, float | str]:
+    """What to fill in per field: the median or most frequent value of the training rows, nothing for free text."""
+    typical = []
+    for name, _, dtype in spec:
+        if name in train.columns and name not in FREE_TEXT:
+            middle = F.percentile_approx(F.col(name).cast(dtype), 0.5) if dtype == "double" else F.mode(name, True)
+            typical.append(middle.alias(name))
+    learned = train.agg(*typical).first().asDict() if typical else {}
+    return {name: value for name, value in learned.items() if value is not None} | dict.fromkeys(FREE_TEXT, "")
+
+
+def conform_features(df: DataFrame, defaults: dict[str, float | str], spec=REQUEST_SPEC,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Make a table model-ready: normalised names, first available alias, cast, defaults.
 
     Column names are trimmed, lower-cased and joined with underscores; each
     field takes the first of its name and aliases present; values are cast
     with ``try_cast`` (bad values become NULL) and NULL or missing fields get
-    the field's default.  A missing required field is an error.
+    the field's default, or stay NULL if it has none.
     """
     by_norm = {_norm(c): c for c in df.columns}
     cols = [F.col(f"`{by_norm[_norm(k)]}`").alias(k) for k in keep if _norm(k) in by_norm]
-    for name, aliases, dtype, default, required in spec:
+    for name, aliases, dtype in spec:
         source = next((by_norm[_norm(a)] for a in (name, *aliases) if _norm(a) in by_norm), None)
-        if source is None and required:
-            raise ValueError(f"required feature {name!r} is missing")
         value = F.col(f"`{source}`").try_cast(dtype) if source else F.lit(None).cast(dtype)
-        cols.append(F.coalesce(value, F.lit(default).cast(dtype)).alias(name))
+        cols.append(F.coalesce(value, F.lit(defaults.get(name)).cast(dtype)).alias(name))
     return df.select(cols)

@@ -556,5 +556,8 @@ def chi_square_state_review(spark, root):
 
 
 def conform_features(spark, root):
-    """The fact table conformed to the scoring request schema (names, aliases, types, defaults)."""
-    return features.conform_features(_d(spark, root).master, keep=("order_id",))
+    """The fact table in the schema of scoring requests, gaps filled with typical values of the training orders."""
+    d = _d(spark, root)
+    train = d.classification_split.where("split = 'train'").select("order_id")
+    defaults = features.learn_defaults(d.master.join(train, "order_id", "left_semi"))
+    return features.conform_features(d.master, defaults, keep=("order_id",))
