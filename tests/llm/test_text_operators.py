@@ -186,33 +186,32 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark, texts):
 
 
 def test_pair_model_equals_token_by_token_backoff(docs, texts):
-    tokens = {i: language_model.words(t) for i, t in enumerate(texts)}
+    tokens = {i: language_model.words((t or "").encode()) for i, t in enumerate(texts)}
     train = [t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
     count = Counter(w for t in train for w in t)
     total, room = sum(count.values()), sum(count.values()) + len(count) + 1
     pairs = lambda t: zip([b"start", *t[:-1]], t)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    for frequent in (60, 100_000):
-        head = {w for w, _ in sorted(count.items(), key=lambda x: (-x[1], x[0]))[:frequent]} | {b"start"}
-        seen = Counter(p for t in train for p in pairs(t) if p[0] in head and p[1] in head)
-        kinds = Counter(seen.values())
-        top = 6 * kinds[6] / max(kinds[1], 1)
-        keep = {}
-        for r in range(1, 6):
-            factor = ((r + 1) * kinds[r + 1] / (r * max(kinds[r], 1)) - top) / (1 - top) if top != 1 else 0
-            keep[r] = factor if 0 < factor < 1 else r / (r + 1)
-        alone = lambda w: (count[w] + 1) / room
-        contexts = count | {b"start": count[language_model.END]}
-        known = {p: keep.get(n, 1) * n / (contexts[p[0]] + 1) for p, n in seen.items()}
-        spent, covered = Counter(), Counter()
-        for (a, b), chance in known.items():
-            spent[a] += chance
-            covered[a] += alone(b)
-        freed = lambda a: (1 - spent[a]) / (1 - covered[a])
-        for a in spent:  # the successors of a context, one unseen word included, add up to one
-            rest = sum(alone(w) for w in count if (a, w) not in known) + 1 / room
-            assert math.isclose(spent[a] + freed(a) * rest, 1)
-        rows = language_model.score_texts(docs, ~held_out, frequent).collect()
+    seen = Counter(p for t in train for p in pairs(t))
+    kinds = Counter(seen.values())
+    top = 6 * kinds[6] / max(kinds[1], 1)
+    keep = {}
+    for r in range(1, 6):
+        factor = ((r + 1) * kinds[r + 1] / (r * max(kinds[r], 1)) - top) / (1 - top) if top != 1 else 0
+        keep[r] = factor if 0 < factor < 1 else r / (r + 1)
+    alone = lambda w: (count[w] + 1) / room
+    contexts = count | {b"start": count[language_model.END]}
+    known = {p: keep.get(n, 1) * n / (contexts[p[0]] + 1) for p, n in seen.items()}
+    spent, covered = Counter(), Counter()
+    for (a, b), chance in known.items():
+        spent[a] += chance
+        covered[a] += alone(b)
+    freed = lambda a: (1 - spent[a]) / (1 - covered[a])
+    for a in spent:  # the successors of a context, one unseen word included, add up to one
+        rest = sum(alone(w) for w in count if (a, w) not in known) + 1 / room
+        assert math.isclose(spent[a] + freed(a) * rest, 1)
+    for frequent in ((0, 0), (60, 100), (100_000, 100_000)):
+        rows = language_model.score_texts(docs, ~held_out, *frequent).collect()
         assert len(rows) == len(texts)
         for r in rows:
             own = tokens[r["doc_id"]]

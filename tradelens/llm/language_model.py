@@ -1,15 +1,18 @@
 """Score texts with a Katz back-off model of word pairs learned from the corpus.
 
 Every word has an add-one probability, which leaves room for one unseen word.
-Pairs of frequent words add their Good-Turing discounted counts; what the
-discounts free is spread over all other successors by a back-off weight that
-makes each context sum to exactly one.  Pairs with a rarer word are always
-scored by backing off.
+Pairs of words add their Good-Turing discounted counts; what the discounts free
+is spread over all other successors by a back-off weight that makes each
+context sum to exactly one.
 
 Evaluating P(w | v) token by token, the pair if it is known, else the back-off
 weight of v times P(w), gives a sum of logarithms.  It is regrouped so that
 every word, context and known pair adds its own amount: a text then needs one
 join with the table of amounts, in which unknown entries are simply missing.
+
+Frequent words and pairs travel to the executors as lists of bounded length.
+This only saves shuffling: all other words and pairs are in the tables, which
+grow with the corpus.
 """
 
 from __future__ import annotations
@@ -20,23 +23,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import stored, table
 
 FREQUENT_WORDS = 300_000
-FREQUENT_PAIRS = 500_000
+FREQUENT_PAIRS = 3_000_000
 DISCOUNTED = 5
 FLUSH_WORDS = 400_000
-END = b"\n"  # no word can be white space
-_WORD_KEYS = -(1 << 63)
+END = b"\n"  # no word can be white space; before the first word it stands for the start
+_SEED = 42
+_SIGN = -(1 << 63)
 _TEXT_KEYS = 1 << 62
 
 
-def words(text: str | None) -> list[bytes]:
+def words(text: bytes | None) -> list[bytes]:
     """Words of a text, A-Z lower-cased, and its end."""
-    return [*(text or "").encode().lower().split(), END]
+    return [*(text or b"").lower().split(), END]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0):
+            for text in batch.column(0).cast(pa.binary()):
                 seen.update(words(text.as_py()))
                 if len(seen) > FLUSH_WORDS:
                     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], schema=schema)
@@ -56,37 +61,78 @@ def count_words(texts: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(count, "word binary, total long").groupBy("word").agg(F.sum("total").alias("total")))
 
 
-class _Ids(dict):
-    """Number of each frequent word; any other word gives -1."""
+def least_of_most_frequent(counts: DataFrame, column: str, limit: int) -> int:
+    """A count that at most ``limit`` rows reach, found from a histogram of a few hundred bars."""
+    bars = counts.groupBy(F.floor(F.log2(column) * 8).alias("bar")).agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("least"))
+    bound, rows = 1 << 62, 0
+    for bar in sorted(bars.collect(), key=lambda r: -r["bar"]):
+        rows += bar["n"]
+        if rows > limit:
+            break
+        bound = bar["least"]
+    return bound
+
+
+class _Codes(dict):
+    """Number of each frequent word; any other word gives a hash below zero."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1
+        return (xxhash.xxh64_intdigest(word, _SEED) | 1 << 63) - (1 << 64)
+
+    def of(self, text: bytes | None) -> np.ndarray:
+        tokens = words(text)
+        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+
+
+def rare_code(word: Column) -> Column:
+    """The code of a word that is not among the frequent ones."""
+    return F.xxhash64(word).bitwiseOR(F.lit(_SIGN))
+
+
+def _before(codes: np.ndarray) -> np.ndarray:
+    """The context of each token of a text; the first one's is the start."""
+    return np.concatenate([[0], codes[:-1]])
+
 
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    turned = after.view(np.uint64)
+    return before ^ (turned << np.uint64(23) | turned >> np.uint64(41)).view(np.int64)
 
-def _pairs(ids: np.ndarray, start: int) -> np.ndarray:
-    """Keys of the pairs of frequent words in one text; the first context is the start."""
-    before = np.concatenate([[start], ids[:-1]])
-    both = (before >= 0) & (ids >= 0)
-    return before[both] << 32 | ids[both]
 
+def pair_key(before: str, after: str) -> Column:
+    """One long for a pair of codes, as ``_pair_keys`` gives it; unique for frequent words.
 
-def _numbered(sent, text: str | None) -> tuple[list[bytes], np.ndarray]:
-    tokens = words(text)
-    return tokens, np.fromiter(map(sent.__getitem__, tokens), np.int64, len(tokens))
+    The pair of a word and the end has the word's own code, so single words
+    are looked up by the complement of theirs.
+    """
+    turned = F.shiftleft(after, 23).bitwiseOR(F.shiftrightunsigned(after, 41))
+    return F.col(before).bitwiseXOR(turned)
 
 
-def count_pairs(texts: DataFrame, frequent) -> DataFrame:
-    """``pair`` of frequent words and its ``count`` over one text column."""
+def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """Codes ``before`` and ``after`` of every pair of neighbouring words and its ``count`` over one text column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _Ids(zip(frequent.value, range(len(frequent.value))))
+        codes = _Codes(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
-            found = [_pairs(_numbered(ids, text.as_py())[1], len(ids)) for text in batch.column(0)]
-            pairs, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "count"])
+            own = [codes.of(text.as_py()) for text in batch.column(0).cast(pa.binary())]
+            if own:
+                before, after = np.concatenate([_before(c) for c in own]), np.concatenate(own)
+                _, at, counts = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[at]), pa.array(after[at]), pa.array(counts)], names=["before", "after", "count"])
+
+    counted = texts.mapInArrow(count, "before long, after long, count long")
+    return stored(counted.groupBy("before", "after").agg(F.sum("count").alias("count")))
+
 
-    counted = texts.mapInArrow(count, "pair long, count long")
-    return stored(counted.groupBy("pair").agg(F.sum("count").alias("count")))
+def with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Join ``pairs`` with word tables keyed by ``code``; the one of frequent words is small enough to travel whole.
+
+    A rare word has few pairs, so the pairs that are shuffled hold no hot key.
+    """
+    known = pairs.where(F.col(side) >= 0).join(F.broadcast(frequent.withColumnRenamed("code", side)), side)
+    return known.unionByName(pairs.where(F.col(side) < 0).join(rare.withColumnRenamed("code", side), side))
 
 
 def discounts(pairs: DataFrame) -> list[float]:
@@ -105,70 +151,67 @@ def discounts(pairs: DataFrame) -> list[float]:
     return factors
 
 
-def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_WORDS,
+                frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Score each row's ``text`` with a model learned from the rows where ``train`` holds.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (words only) and ``score`` (the model), both log10.  NULL
     and empty texts consist of their end alone; repeated rows are scored each
-    for themselves.  Without training rows every word is unseen.
+    for themselves.  Without training rows every word is unseen.  The two
+    limits bound what travels to every executor and do not change the scores.
     """
     spark = docs.sparkSession
     learned = docs.where(train).select("text")
     counts = count_words(learned)
     total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    room = total + kinds + 1
+    room = float(total + kinds + 1)
+
+    is_end = F.col("word") == F.lit(END)
+    is_frequent = is_end | (F.col("total") >= least_of_most_frequent(counts, "total", frequent_words))
+    head = {END: 0} | dict(zip(*counts.where(is_frequent).toArrow().to_pydict().values()))
+    own = np.fromiter(head.values(), np.int64, len(head))
+    frequent = spark.sparkContext.broadcast(list(head))
+    del head
+    rare = counts.where(~is_frequent).select(rare_code(F.col("word")).alias("code"), F.col("total").alias("seen"))
+    sizes = stored(spark.createDataFrame(pa.table({"code": np.arange(len(own)), "seen": own})))
 
-    head = counts.orderBy(F.desc("total"), "word").limit(frequent_words).toArrow()
-    names, own = head["word"].to_pylist(), head["total"].to_numpy().copy()
-    starts = own[names.index(END)] if END in names else 0
-    frequent = spark.sparkContext.broadcast(names)
-    del head, names
     pairs = count_pairs(learned, frequent)
     factors = F.coalesce(F.get(F.array(*map(F.lit, discounts(pairs))), F.col("count").cast("int") - 1), F.lit(1.0))
-
-    # One row per frequent word and one for the start of a text: bounded, so it may travel whole.
-    sizes = stored(spark.createDataFrame(pa.table({"id": np.arange(len(own) + 1), "seen": np.append(own, starts)})))
-    chance = (F.col("seen") + 1) / F.lit(float(room))
-    after = F.broadcast(sizes.select(F.col("id").alias("after"), chance.alias("alone")))
-    before = F.broadcast(sizes.select(F.col("id").alias("before"), F.col("seen").alias("contexts")))
-    known = (
-        pairs.select("pair", "count", F.shiftright("pair", 32).alias("before"), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("after"))
-        .join(after, "after").join(before, "before")
-        .withColumn("chance", factors * F.col("count") / (F.col("contexts") + 1))
-    )
-    freed = known.groupBy("before").agg(((1 - F.sum("chance")) / (1 - F.sum("alone"))).alias("weight")).toArrow()
-    backoff = np.zeros(len(own) + 1)
-    backoff[freed["before"].to_numpy()] = np.log10(freed["weight"].to_numpy())
-    weights = F.broadcast(stored(spark.createDataFrame(pa.table({"before": np.arange(len(backoff)), "backoff": backoff}))))
-    pair_amounts = known.join(weights, "before").select(
-        F.col("pair").alias("key"), "count", F.lit(0.0).alias("word"), F.lit(0).alias("known"),
-        (F.log10("chance") - F.log10("alone") - F.col("backoff")).cast("float").alias("pair"))
-    common = pair_amounts.orderBy(F.desc("count"), "key").limit(FREQUENT_PAIRS).select("key", "pair").toArrow().sort_by("key")
-
-    @F.arrow_udf("long")
-    def word_key(column: pa.Array) -> pa.Array:
-        return pa.array([_word_key(w) for w in column.to_pylist()], pa.int64())
-
-    word_amounts = counts.select(
-        word_key("word").alias("key"), F.log10(F.col("total") + 1).alias("word"), F.lit(1).alias("known"), F.lit(0.0).cast("float").alias("pair"))
-    amounts = pair_amounts.drop("count").unionByName(word_amounts)
-
-    sent = spark.sparkContext.broadcast((
-        np.append(np.log10(own + 1.0), 0.0), backoff, common["key"].to_numpy(), common["pair"].to_numpy()))
+    chances = with_word(pairs, "after", sizes, rare).withColumn("alone", (F.col("seen") + 1) / F.lit(room)).drop("seen")
+    kept = chances.groupBy("before").agg(F.sum(factors * F.col("count")).alias("kept"), F.sum("alone").alias("covered"))
+    free = (1 - F.col("kept") / (F.col("seen") + 1)) / (1 - F.col("covered"))
+    contexts = stored(with_word(kept, "before", sizes, rare).select(
+        F.col("before").alias("code"), "seen", F.log10(free).alias("backoff")))
+    frequent_contexts, rare_contexts = contexts.where("code >= 0"), contexts.where("code < 0")
+
+    amount = F.log10(factors * F.col("count") / (F.col("seen") + 1)) - F.log10("alone") - F.col("backoff")
+    pair_amounts = stored(with_word(chances, "before", frequent_contexts, rare_contexts).select(
+        pair_key("before", "after").alias("key"), "count", amount.cast("float").alias("pair")))
+    is_common = F.col("count") >= least_of_most_frequent(pairs, "count", frequent_pairs)
+    common = pair_amounts.where(is_common).select("key", "pair").toArrow().sort_by("key")
+    word_amounts = rare_contexts.select(
+        F.bitwise_not("code").alias("key"), F.col("backoff").cast("float").alias("pair"), F.log10(F.col("seen") + 1).alias("word"))
+    amounts = pair_amounts.where(~is_common).select("key", "pair", F.lit(None).cast("double").alias("word")).unionByName(word_amounts)
+
+    weights = frequent_contexts.select("code", "backoff").toArrow()
+    backoff = np.zeros(len(own))
+    backoff[weights["code"].to_numpy()] = weights["backoff"].to_numpy()
+    sent = spark.sparkContext.broadcast((own, backoff, common["key"].to_numpy(), common["pair"].to_numpy()))
     schema = "row long, key long, doc_id long, n_tokens long, n_known long, word_sum double, backoff_sum double"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _Ids(zip(frequent.value, range(len(frequent.value))))
+        codes = _Codes(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                yield from _text_rows(batch.slice(begin, 500), ids, *sent.value)
+                yield from _text_rows(batch.slice(begin, 500), codes, *sent.value)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left")
     add = lambda *columns: sum(F.coalesce(F.sum(c), F.lit(0)) for c in columns)
     summed = found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), add("n_known", "known").alias("n_known"),
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+        (add("n_known") + F.count("word")).alias("n_known"),
         add("word_sum", "word").alias("_words"), add("backoff_sum", "pair").alias("_pairs"))
     base = F.col("_words") - F.col("n_tokens") * float(np.log10(room))
     return summed.select(
@@ -176,28 +219,25 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
         base.alias("base_score"), (base + F.col("_pairs")).alias("score"))
 
 
-def _word_key(word: bytes) -> int:
-    return (xxhash.xxh64_intdigest(word) >> 1) + _WORD_KEYS
-
-
-def _text_rows(batch: pa.RecordBatch, ids: _Ids, amount: np.ndarray, weight: np.ndarray, common: np.ndarray,
+def _text_rows(batch: pa.RecordBatch, codes: _Codes, seen: np.ndarray, backoff: np.ndarray, common: np.ndarray,
                common_amount: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row with each text's own sums, and a row for every rarer pair and word that must be looked up.
 
     The most frequent pairs are summed here, so no hot pair reaches the shuffle.
     """
     keys, sizes, totals = [], [], []
-    for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-        tokens, own = _numbered(ids, text.as_py())
-        rare = [_word_key(tokens[i]) for i in np.flatnonzero(own < 0)]
-        pairs = np.sort(_pairs(own, len(ids)))
+    alone = np.log10(seen + 1.0)
+    for row, text in zip(batch.column("row").to_pylist(), batch.column("text").cast(pa.binary())):
+        own = codes.of(text.as_py())
+        before = _before(own)
+        pairs = np.sort(_pair_keys(before, own))
         at = np.minimum(np.searchsorted(common, pairs), max(len(common) - 1, 0))
         hit = common[at] == pairs if len(common) else np.zeros(len(pairs), bool)
-        keys += [np.array([_TEXT_KEYS + row], np.int64), pairs[~hit], np.array(rare, np.int64)]
+        keys += [np.array([_TEXT_KEYS + row], np.int64), pairs[~hit], ~own[own < 0]]
         sizes.append(sum(map(len, keys[-3:])))
-        contexts = own[:-1][own[:-1] >= 0]
-        totals.append((len(tokens), len(tokens) - len(rare), amount[own[own >= 0]].sum(),
-                       weight[-1] + weight[contexts].sum() + common_amount[at[hit]].sum(dtype=np.float64)))
+        inside = own[own >= 0]
+        totals.append((len(own), np.count_nonzero(seen[inside]), alone[inside].sum(),
+                       backoff[before[before >= 0]].sum() + common_amount[at[hit]].sum(dtype=np.float64)))
     if not sizes:
         return
     first = np.cumsum(sizes) - sizes
