@@ -186,8 +186,8 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     frequent_contexts, rare_contexts = contexts.where("code >= 0"), contexts.where("code < 0")
 
     amount = F.log10(factors * F.col("count") / (F.col("seen") + 1)) - F.log10("alone") - F.col("backoff")
-    pair_amounts = stored(with_word(chances, "before", frequent_contexts, rare_contexts).select(
-        pair_key("before", "after").alias("key"), "count", amount.cast("float").alias("pair")))
+    pair_amounts = with_word(chances, "before", frequent_contexts, rare_contexts).select(
+        pair_key("before", "after").alias("key"), "count", amount.cast("float").alias("pair"))
     is_common = F.col("count") >= least_of_most_frequent(pairs, "count", frequent_pairs)
     common = pair_amounts.where(is_common).select("key", "pair").toArrow().sort_by("key")
     word_amounts = rare_contexts.select(
