@@ -60,7 +60,7 @@ def test_neighbour_blocks_find_exact_top10(spark):
     rng = np.random.default_rng(11)
     vecs = [(f"p{i:04d}", [float(x) for x in rng.gamma(2.0, 1.0, 4)]) for i in range(1200)]
     df = spark.createDataFrame(vecs, "product_id string, vec array<double>")
-    got = neighbors.top_k_cosine(df, "product_id", "vec", 10, tables=4, block=64)
+    got = neighbors.top_k_cosine(df, "product_id", "vec", 10, probes=8, tile=100)
     # Brute force in NumPy for the check.
     ids = [v[0] for v in vecs]
     m = np.array([v[1] for v in vecs])

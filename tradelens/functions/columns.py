@@ -71,8 +71,3 @@ def count_bucket(c: str | Column) -> Column:
     return (
         F.when(n <= 1, "1").when(n <= 3, "2-3").when(n <= 5, "4-5").otherwise("6+")
     )
-
-
-def nan_to_null(c: str | Column) -> Column:
-    x = col_of(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)

@@ -56,9 +56,8 @@ def exact_quantiles_disc(
 
 def _refine(values: DataFrame, lo: float, hi: float, target: int, buckets: int):
     """Smallest v in [lo, hi] whose count of values <= v reaches ``target``."""
-    below = 0
+    below, inside = 0, values
     while True:
-        inside = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
         if hi == lo:
             return lo
         width = (hi - lo) / buckets
@@ -82,15 +81,8 @@ def _refine(values: DataFrame, lo: float, hi: float, target: int, buckets: int):
         running = below
         for idx, c in hist:
             if running + c >= target:
-                below = running
-                new_lo = lo + idx * width
-                new_hi = hi if idx == buckets - 1 else lo + (idx + 1) * width
-                # Values equal to the upper edge belong to the next bucket, except in the last one.
-                if idx != buckets - 1:
-                    edge = values.where((F.col("v") >= F.lit(new_lo)) & (F.col("v") < F.lit(new_hi)))
-                    top = edge.agg(F.max("v").alias("m")).first()["m"]
-                    new_hi = top if top is not None else new_lo
-                lo, hi = new_lo, new_hi
+                below, inside = running, inside.where(b == idx)
+                lo, hi = inside.agg(F.min("v"), F.max("v")).first()
                 break
             running += c
 

@@ -8,7 +8,7 @@ rather than appends.  Layers live under ``{output root}/warehouse/{key}``.
 from __future__ import annotations
 
 import hashlib
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,11 +289,25 @@ def route_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return names.join(matched, "file_name", "left")
 
 
-def route_landing_files(spark, root):
-    """Route the raw table files of ``root`` and ingest each routed file as its table's bronze."""
-    files = {f"{n}.parquet": f"{root.rstrip('/')}/{n}.parquet" for n in RAW_TABLES}
+def ingest_files(wh: Warehouse, files: dict[str, list[str]]) -> dict[str, int]:
+    """Land all files of each table together as its bronze; tables without a file keep what they have."""
+    counts = {}
+    for name, paths in files.items():
+        parts = [read_raw_table(wh.spark, wh.root, name, {name: path}) for path in paths]
+        counts[name] = write_dataset(reduce(DataFrame.unionByName, parts), wh.layer("bronze", name))
+    return counts
+
+
+def route_landing_files(spark, root, files: dict[str, str] | None = None):
+    """Route landing files (name -> path) and ingest every file that fits a table.
+
+    Without ``files``, the raw table files of ``root`` are taken.  A file that
+    fits no table is reported with a NULL table and holds up no other.
+    """
+    files = files or {f"{n}.parquet": f"{root.rstrip('/')}/{n}.parquet" for n in RAW_TABLES}
     routed = route_files(spark, files)
-    mapping = {r["table_name"]: files[r["file_name"]] for r in routed.collect() if r["table_name"]}
-    if set(mapping) == set(RAW_TABLES):
-        ingest(Warehouse(spark, root, overrides=mapping))
+    by_table: dict[str, list[str]] = {}
+    for row in routed.where("table_name is not null").orderBy("file_name").collect():
+        by_table.setdefault(row["table_name"], []).append(files[row["file_name"]])
+    ingest_files(Warehouse(spark, root), by_table)
     return routed

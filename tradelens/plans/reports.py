@@ -277,8 +277,8 @@ def purchase_frequency(spark, root):
     return analytics.purchase_frequency(_m(spark, root).customer_summary)
 
 
-def new_vs_returning(spark, root):
-    return analytics.new_vs_returning(_m(spark, root).master)
+def new_vs_returning(spark, root, grain="month"):
+    return analytics.new_vs_returning(_m(spark, root).master, grain)
 
 
 def filtered_new_vs_returning(spark, root):
@@ -290,8 +290,8 @@ def category_sales(spark, root):
     return analytics.category_sales(m.enriched_items, m.orders)
 
 
-def category_revenue_trend(spark, root):
-    return analytics.category_revenue_trend(_m(spark, root).master)
+def category_revenue_trend(spark, root, grain="month"):
+    return analytics.category_revenue_trend(_m(spark, root).master, grain)
 
 
 def payment_mix(spark, root):
@@ -302,9 +302,9 @@ def payment_type_summary(spark, root):
     return analytics.payment_type_summary(_m(spark, root).payments)
 
 
-def payment_trend(spark, root):
+def payment_trend(spark, root, grain="month"):
     m = _m(spark, root)
-    return analytics.payment_trend(m.payments, m.orders)
+    return analytics.payment_trend(m.payments, m.orders, grain)
 
 
 def installment_summary(spark, root):
@@ -317,8 +317,8 @@ def review_score_distribution(spark, root):
     return analytics.review_score_distribution(m.reviews, m.master)
 
 
-def review_score_trend(spark, root):
-    return analytics.review_score_trend(_m(spark, root).master)
+def review_score_trend(spark, root, grain="month"):
+    return analytics.review_score_trend(_m(spark, root).master, grain)
 
 
 def review_text_coverage(spark, root):

@@ -68,15 +68,6 @@ def read_raw_table(
     return _conform(df, schema, name)
 
 
-def read_raw_tables(
-    spark: SparkSession,
-    root: str,
-    names: tuple[str, ...] | None = None,
-    overrides: Mapping[str, str] | None = None,
-) -> dict[str, DataFrame]:
-    return {n: read_raw_table(spark, root, n, overrides) for n in (names or tuple(RAW_SCHEMAS))}
-
-
 def read_csv_typed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A header CSV read as text, then cast to the declared schema (unparseable -> NULL).
 
