@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 
@@ -41,11 +42,15 @@ def stored(df: DataFrame) -> DataFrame:
 
     Cuts the lineage, so a lost executor costs a file read and not a new
     computation, and fixes values (row ids, partition numbers) that a retried
-    task could otherwise number anew.
+    task could otherwise number anew.  The shuffle files of the computation are
+    then let go: Spark deletes them once the JVM has collected the plan, which
+    may otherwise be long after.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
