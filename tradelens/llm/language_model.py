@@ -10,6 +10,11 @@ weight of v times P(w), gives a sum of logarithms.  It is regrouped so that
 every word, context and known pair adds its own amount: a text then needs one
 join with the table of amounts, in which unknown entries are simply missing.
 
+A text that the model learned from has known pairs only, so all its pairs are
+first taken as seen once, and those seen more often add the difference.  Pairs
+seen once, by far the most, thus need an amount only where other texts ask for
+them.
+
 Frequent words and pairs travel to the executors as lists of bounded length.
 This only saves shuffling: all other words and pairs are in the tables, which
 grow with the corpus.
@@ -22,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +36,14 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import stored, table
 
 FREQUENT_WORDS = 300_000
-FREQUENT_PAIRS = 3_000_000
+FREQUENT_PAIRS = 2_000_000
 DISCOUNTED = 5
 FLUSH_WORDS = 400_000
 END = b"\n"  # no word can be white space; before the first word it stands for the start
 _SEED = 42
 _SIGN = -(1 << 63)
 _TEXT_KEYS = 1 << 62
+_ASKED = 1 << 50  # tells the keys of pairs in texts outside the training set from those inside
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -110,20 +117,26 @@ def pair_key(before: str, after: str) -> Column:
 
 
 def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """Codes ``before`` and ``after`` of every pair of neighbouring words and its ``count`` over one text column."""
+    """Pairs of neighbouring words, as codes ``before`` and ``after``, in the texts where ``learned`` holds.
+
+    ``count`` says how often they stand there, ``asked`` whether other texts have them too.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
-            own = [codes.of(text.as_py()) for text in batch.column(0).cast(pa.binary())]
-            if own:
-                before, after = np.concatenate([_before(c) for c in own]), np.concatenate(own)
-                _, at, counts = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[at]), pa.array(after[at]), pa.array(counts)], names=["before", "after", "count"])
+            for learned in (True, False):
+                chosen = batch.filter(pc.equal(batch.column("learned"), learned)).column("text")
+                own = [codes.of(text.as_py()) for text in chosen.cast(pa.binary())]
+                if own:
+                    before, after = np.concatenate([_before(c) for c in own]), np.concatenate(own)
+                    _, at, counts = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+                    found = [before[at], after[at], counts * learned, np.full(len(at), int(not learned))]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["before", "after", "count", "asked"])
 
-    counted = texts.mapInArrow(count, "before long, after long, count long")
-    return stored(counted.groupBy("before", "after").agg(F.sum("count").alias("count")))
+    counted = texts.mapInArrow(count, "before long, after long, count long, asked long")
+    summed = counted.groupBy("before", "after").agg(F.sum("count").alias("count"), (F.sum("asked") > 0).alias("asked"))
+    return stored(summed.where("count > 0"))
 
 
 def with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
@@ -162,8 +175,8 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     limits bound what travels to every executor and do not change the scores.
     """
     spark = docs.sparkSession
-    learned = docs.where(train).select("text")
-    counts = count_words(learned)
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("learned"))
+    counts = count_words(docs.where("learned").select("text"))
     total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     room = float(total + kinds + 1)
 
@@ -176,8 +189,10 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     rare = counts.where(~is_frequent).select(rare_code(F.col("word")).alias("code"), F.col("total").alias("seen"))
     sizes = stored(spark.createDataFrame(pa.table({"code": np.arange(len(own)), "seen": own})))
 
-    pairs = count_pairs(learned, frequent)
-    factors = F.coalesce(F.get(F.array(*map(F.lit, discounts(pairs))), F.col("count").cast("int") - 1), F.lit(1.0))
+    pairs = count_pairs(docs.select("text", "learned"), frequent)
+    kept_of = discounts(pairs)
+    factors = F.coalesce(F.get(F.array(*map(F.lit, kept_of)), F.col("count").cast("int") - 1), F.lit(1.0))
+    once = float(np.log10(kept_of[0]))
     chances = with_word(pairs, "after", sizes, rare).withColumn("alone", (F.col("seen") + 1) / F.lit(room)).drop("seen")
     kept = chances.groupBy("before").agg(F.sum(factors * F.col("count")).alias("kept"), F.sum("alone").alias("covered"))
     free = (1 - F.col("kept") / (F.col("seen") + 1)) / (1 - F.col("covered"))
@@ -185,10 +200,14 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
         F.col("before").alias("code"), "seen", F.log10(free).alias("backoff")))
     frequent_contexts, rare_contexts = contexts.where("code >= 0"), contexts.where("code < 0")
 
-    amount = F.log10(factors * F.col("count") / (F.col("seen") + 1)) - F.log10("alone") - F.col("backoff")
-    pair_amounts = with_word(chances, "before", frequent_contexts, rare_contexts).select(
-        pair_key("before", "after").alias("key"), "count", amount.cast("float").alias("pair"))
-    is_common = F.col("count") >= least_of_most_frequent(pairs, "count", frequent_pairs)
+    gain = F.log10(factors * F.col("count"))
+    key = pair_key("before", "after")
+    over_backoff = gain - F.log10(F.col("seen") + 1) - F.log10("alone") - F.col("backoff")
+    asked = with_word(chances.where("asked"), "before", frequent_contexts, rare_contexts).select(
+        key.bitwiseXOR(F.lit(_ASKED)).alias("key"), "count", over_backoff.cast("float").alias("pair"))
+    repeated = pairs.where("count > 1")
+    pair_amounts = asked.unionByName(repeated.select(key.alias("key"), "count", (gain - once).cast("float").alias("pair")))
+    is_common = F.col("count") >= least_of_most_frequent(repeated, "count", frequent_pairs)
     common = pair_amounts.where(is_common).select("key", "pair").toArrow().sort_by("key")
     word_amounts = rare_contexts.select(
         F.bitwise_not("code").alias("key"), F.col("backoff").cast("float").alias("pair"), F.log10(F.col("seen") + 1).alias("word"))
@@ -198,46 +217,50 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     backoff = np.zeros(len(own))
     backoff[weights["code"].to_numpy()] = weights["backoff"].to_numpy()
     sent = spark.sparkContext.broadcast((own, backoff, common["key"].to_numpy(), common["pair"].to_numpy()))
-    schema = "row long, key long, doc_id long, n_tokens long, n_known long, word_sum double, backoff_sum double"
+    schema = "row long, key long, learned boolean, doc_id long, n_tokens long, n_known long, base double, score double"
+    per_token = float(np.log10(room))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                yield from _text_rows(batch.slice(begin, 500), codes, *sent.value)
+                yield from _text_rows(batch.slice(begin, 500), codes, *sent.value, per_token, once)
 
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "learned")
+    found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left").where("n_tokens is not null or pair is not null")
+    more = F.when(F.col("word").isNull(), F.col("pair")).when(F.col("learned"), -F.col("word")).otherwise(F.col("word") + F.col("pair"))
     add = lambda *columns: sum(F.coalesce(F.sum(c), F.lit(0)) for c in columns)
     summed = found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
         (add("n_known") + F.count("word")).alias("n_known"),
-        add("word_sum", "word").alias("_words"), add("backoff_sum", "pair").alias("_pairs"))
-    base = F.col("_words") - F.col("n_tokens") * float(np.log10(room))
+        add("base", "word").alias("base_score"), add("score", more).alias("score"))
     return summed.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("_pairs")).alias("score"))
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def _text_rows(batch: pa.RecordBatch, codes: _Codes, seen: np.ndarray, backoff: np.ndarray, common: np.ndarray,
-               common_amount: np.ndarray) -> Iterator[pa.RecordBatch]:
+               common_amount: np.ndarray, per_token: float, once: float) -> Iterator[pa.RecordBatch]:
     """One row with each text's own sums, and a row for every rarer pair and word that must be looked up.
 
     The most frequent pairs are summed here, so no hot pair reaches the shuffle.
     """
     keys, sizes, totals = [], [], []
     alone = np.log10(seen + 1.0)
-    for row, text in zip(batch.column("row").to_pylist(), batch.column("text").cast(pa.binary())):
+    learned = batch.column("learned").to_pylist()
+    for row, is_learned, text in zip(batch.column("row").to_pylist(), learned, batch.column("text").cast(pa.binary())):
         own = codes.of(text.as_py())
         before = _before(own)
-        pairs = np.sort(_pair_keys(before, own))
+        pairs = np.sort(_pair_keys(before, own) ^ (0 if is_learned else _ASKED))
         at = np.minimum(np.searchsorted(common, pairs), max(len(common) - 1, 0))
         hit = common[at] == pairs if len(common) else np.zeros(len(pairs), bool)
         keys += [np.array([_TEXT_KEYS + row], np.int64), pairs[~hit], ~own[own < 0]]
         sizes.append(sum(map(len, keys[-3:])))
         inside = own[own >= 0]
-        totals.append((len(own), np.count_nonzero(seen[inside]), alone[inside].sum(),
-                       backoff[before[before >= 0]].sum() + common_amount[at[hit]].sum(dtype=np.float64)))
+        word_sum = alone[inside].sum()
+        base = word_sum - len(own) * per_token
+        # The contexts of a text are its own words, its end standing for the start.
+        score = len(own) * once - word_sum if is_learned else base + backoff[inside].sum()
+        totals.append((len(own), np.count_nonzero(seen[inside]), base, score + common_amount[at[hit]].sum(dtype=np.float64)))
     if not sizes:
         return
     first = np.cumsum(sizes) - sizes
@@ -253,11 +276,12 @@ def _text_rows(batch: pa.RecordBatch, codes: _Codes, seen: np.ndarray, backoff:
     doc_ids = batch.column("doc_id")
     missing = np.array([not d.is_valid for d in doc_ids])
     ids_first = pa.array(np.repeat(doc_ids.fill_null(0).to_numpy(), sizes), mask=empty | np.repeat(missing, sizes))
-    n_tokens, n_known, word_sum, backoff_sum = zip(*totals)
+    n_tokens, n_known, base, score = zip(*totals)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(rows), pa.array(np.concatenate(keys)), ids_first, only_first(n_tokens, pa.int64()),
-         only_first(n_known, pa.int64()), only_first(word_sum, pa.float64()), only_first(backoff_sum, pa.float64())],
-        names=["row", "key", "doc_id", "n_tokens", "n_known", "word_sum", "backoff_sum"])
+        [pa.array(rows), pa.array(np.concatenate(keys)), pa.array(np.repeat(learned, sizes)), ids_first,
+         only_first(n_tokens, pa.int64()), only_first(n_known, pa.int64()), only_first(base, pa.float64()),
+         only_first(score, pa.float64())],
+        names=["row", "key", "learned", "doc_id", "n_tokens", "n_known", "base", "score"])
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
