@@ -33,10 +33,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import stored, table
+from tradelens.llm.common import chunks, small_batches, stored, table
 
 FREQUENT_WORDS = 300_000
 FREQUENT_PAIRS = 2_000_000
+CHUNK_BYTES = 4_000_000
 DISCOUNTED = 5
 FLUSH_WORDS = 400_000
 END = b"\n"  # no word can be white space; before the first word it stands for the start
@@ -126,9 +127,9 @@ def count_pairs(texts: DataFrame, frequent: Broadcast) -> DataFrame:
         codes = _Codes(zip(frequent.value, range(len(frequent.value))))
         for batch in batches:
             for learned in (True, False):
-                chosen = batch.filter(pc.equal(batch.column("learned"), learned)).column("text")
-                own = [codes.of(text.as_py()) for text in chosen.cast(pa.binary())]
-                if own:
+                chosen = batch.filter(pc.equal(batch.column("learned"), learned)).column("text").cast(pa.binary())
+                for start, end in chunks(chosen, CHUNK_BYTES):
+                    own = [codes.of(text.as_py()) for text in chosen[start:end]]
                     before, after = np.concatenate([_before(c) for c in own]), np.concatenate(own)
                     _, at, counts = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
                     found = [before[at], after[at], counts * learned, np.full(len(at), int(not learned))]
@@ -286,6 +287,7 @@ def _text_rows(batch: pa.RecordBatch, codes: _Codes, seen: np.ndarray, backoff:
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by checksum of the id, is held out of training."""
+    small_batches(spark)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scores = score_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
