@@ -345,6 +345,21 @@ def delivery_by_state(spark, root):
     return analytics.delivery_by_state(_m(spark, root).master)
 
 
+def delivery_by_state_sellers(spark, root):
+    m = _m(spark, root)
+    return analytics.delivery_by_state_sellers(m.orders, m.items, m.sellers)
+
+
+def seller_scorecard(spark, root):
+    m = _m(spark, root)
+    return analytics.seller_scorecard(m.orders, m.items, m.review_rollup)
+
+
+def payment_reconciliation(spark, root):
+    m = _m(spark, root)
+    return analytics.payment_reconciliation(m.orders, m.item_rollup, m.payment_rollup)
+
+
 def value_histograms(spark, root):
     return analytics.value_histograms(_m(spark, root).master)
 
