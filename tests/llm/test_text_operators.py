@@ -151,6 +151,15 @@ def test_repeated_bytes_equal_a_scan_of_all_windows(docs, texts):
     assert got == want
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_equal_in_id_and_text_count_as_one_document(spark, doc_id):
+    text, later = " ".join(str(i) for i in range(90)), " ".join(str(i) for i in range(500, 590))
+    rows = spark.createDataFrame([(doc_id, text)] * 3 + [(8, later + text)], "doc_id long, text string")
+    for parts in (1, 4):
+        left = sorted(r["text"] for r in repeats.drop_repeated_text(rows.repartition(parts)).collect())
+        assert left == sorted([text] * 3 + [later])
+
+
 def test_byte_bpe_round_trip_and_library_ids(docs, texts):
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(byte_bpe.default_vocab())
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}

@@ -97,13 +97,18 @@ def window_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return owner_of_run, first, np.where(inner, -1 - last, last), key, content
 
 
-def _later_copies(order: np.ndarray, *same: np.ndarray) -> np.ndarray:
-    """For rows in ``order``, whether the row before agrees in all of ``same``."""
-    again = np.ones(len(order), bool)
-    again[:1] = False
-    for column in same:
-        again[1:] &= column[order[1:]] == column[order[:-1]]
-    return again
+def _earliest_and_later(key: np.ndarray, content: np.ndarray, *position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted runs: which are the earliest of their text, and which repeat it at another position.
+
+    Runs at the position of the earliest are neither: they come from a second row of the same document.
+    """
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
+    earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = np.zeros(len(key), bool)
+    for column in position:
+        later |= column != column[earliest]
+    return new, later
 
 
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
@@ -131,10 +136,12 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         owner, first, last, key, content = (np.concatenate(c) for c in zip(*parts))
         doc, tie = (batch.column(c).to_numpy()[owner] for c in ("doc", "tie"))
         order = np.lexsort((first, tie, doc, content, key))
-        again = _later_copies(order, key, content)
-        first[order[again]] = -1 - first[order[again]]
-        key[order[again]] = _mixed(doc[order[again]].astype(np.uint64))  # anywhere, but spread
-        yield _batch(RUNS, key, content, doc, tie, first, last)
+        earliest, later = _earliest_and_later(*(c[order] for c in (key, content, doc, tie, first)))
+        again = order[later]
+        first[again] = -1 - first[again]
+        key[again] = _mixed((doc[again] ^ tie[again]).astype(np.uint64))  # anywhere, but spread
+        rows = order[earliest | later]
+        yield _batch(RUNS, *(c[rows] for c in (key, content, doc, tie, first, last)))
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +168,11 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first, last = np.where(known, -1 - first, first), np.where(inner, -1 - last, last)
         order = np.flatnonzero(~known)
         order = order[np.lexsort((first[order], tie[order], doc[order], content[order], key[order]))]
-        again = _later_copies(order, key, content)
-        early = order[~again]
-        same = _later_copies(early, key)
-        open_ = early[same | np.append(same[1:], False) | inner[early]]
-        gone = np.concatenate([np.flatnonzero(known), order[again]])
+        earliest, later = _earliest_and_later(*(c[order] for c in (key, content, doc, tie, first)))
+        early = order[earliest]
+        same = np.append(False, key[early[1:]] == key[early[:-1]])[: len(early)]
+        open_ = early[same | np.append(same[1:], False)[: len(early)] | inner[early]]
+        gone = np.concatenate([np.flatnonzero(known), order[later]])
         rows = np.concatenate([gone, open_])
         out = _batch(FOUND, key[rows], doc[rows], tie[rows], first[rows], last[rows])
         keys = pa.array(key[rows], mask=np.arange(len(rows)) < len(gone))
