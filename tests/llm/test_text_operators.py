@@ -135,7 +135,7 @@ def test_components_of_a_long_chain(spark):
     assert found.count() == 200 and found.where("root <> 0").count() == 0
 
 
-def test_repeated_bytes_equal_a_scan_of_all_windows(docs, texts):
+def check_against_all_windows(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -151,6 +151,32 @@ def test_repeated_bytes_equal_a_scan_of_all_windows(docs, texts):
     assert got == want
 
 
+def test_repeated_bytes_equal_a_scan_of_all_windows(docs, texts):
+    check_against_all_windows(docs, texts)
+
+
+def test_a_passage_in_very_many_documents(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    texts = [f"{rng.choice('xyz') * 60}{rng.random()}{passage}{rng.random()}{rng.choice('xyz') * 70}" for _ in range(2500)]
+    check_against_all_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6), texts)
+
+
+def test_runs_of_a_crowded_key_are_not_gathered():
+    taken = []
+
+    def batches():
+        for i in range(20):
+            taken.append(i)
+            n = np.arange(500 * i, 500 * i + 500)
+            yield repeats._batch(repeats.RUNS, 0 * n + 5, n, n, 0 * n, 0 * n, 0 * n + 9)
+
+    found = repeats._compare_runs(batches())
+    first = next(b for b in found if b.num_rows)
+    assert len(taken) < 5 and set(first.column("crowded").to_pylist()) == {1}
+    assert first.num_rows + sum(b.num_rows for b in found) == 10_000
+
+
 @pytest.mark.parametrize("doc_id", [7, None])
 def test_rows_equal_in_id_and_text_count_as_one_document(spark, doc_id):
     text, later = " ".join(str(i) for i in range(90)), " ".join(str(i) for i in range(500, 590))

@@ -12,15 +12,19 @@ a corpus in one place is out of reach, so suffixes are first dealt by content:
 3. Only runs whose key occurs with different texts need their bytes.  Their
    windows are put in suffix order, key by key, and judged by their longest
    previous factor.
+4. A key with very many texts, as at the edge of a passage that many documents
+   share, is not gathered.  Its runs are dealt anywhere; each block of them
+   settles its own repeats, and the windows that are left meet by their content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import chunks, stored, table
@@ -30,11 +34,12 @@ GRAM = 20
 MAX_RUN = 81
 CHUNK_BYTES = 1 << 18
 SORTED_WINDOWS = 100_000
+CROWDED = 1000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 RUNS = "key long, content long, doc long, tie long, first int, last int"
-FOUND = "key long, doc long, tie long, first int, last int"
+FOUND = "key long, doc long, tie long, first int, last int, crowded int"
 
 
 def _joined(left: np.ndarray, right: np.ndarray, right_size: int) -> np.ndarray:
@@ -48,6 +53,15 @@ def _mixed(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
+def _gram_hashes(data: np.ndarray) -> dict[int, np.ndarray]:
+    """Hashes of the 1, 2, 4, ... 64 bytes from each position."""
+    size, grams = 1, {1: _BYTE_HASHES[data]}
+    while size < 64:
+        grams[2 * size] = _joined(grams[size], grams[size][size:], size)
+        size *= 2
+    return grams
+
+
 def _sliding(pick: np.ufunc, value: np.ndarray, reach: int) -> np.ndarray:
     """Smallest or largest of each ``reach`` neighbouring values."""
     span = 1
@@ -65,10 +79,7 @@ def window_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     """
     if len(data) < LENGTH:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    size, grams = 1, {1: _BYTE_HASHES[data]}
-    while size < 64:
-        grams[2 * size] = _joined(grams[size], grams[size][size:], size)
-        size *= 2
+    grams = _gram_hashes(data)
     mark = _mixed(_joined(grams[16], grams[4][16:], 4))
     reach = LENGTH - GRAM + 1
     lowest = _sliding(np.minimum, mark, reach)
@@ -144,15 +155,58 @@ def _runs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _batch(RUNS, *(c[rows] for c in (key, content, doc, tie, first, last)))
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of rows sorted by ``key``, cut only between keys."""
+def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats (key NULL) and, for keys with different texts, the earliest run of each text.
+
+    Takes runs sorted by key, content and position.  Between batches it holds
+    the runs of the last key; once these are over ``CROWDED``, they go on
+    marked as crowded and only the last one is held, marked as told.
+    """
+    held = np.zeros((7, 0), np.int64)
+    for batch in chain(batches, [None]):
+        gone, rows = held[:, :0], held
+        if batch is not None:
+            new = np.stack([*(c.to_numpy().astype(np.int64) for c in batch.columns), np.zeros(batch.num_rows, np.int64)])
+            known = new[4] < 0
+            gone, rows = new[:, known], np.concatenate([held, new[:, ~known]], axis=1)
+            gone[4] = -1 - gone[4]
+        earliest, later = _earliest_and_later(*rows[:5])
+        gone, rows = np.concatenate([gone, rows[:, later]], axis=1), rows[:, earliest]
+        key, told = rows[0], rows[6] > 0
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        texts = np.diff(np.append(start, len(key)))
+        crowded = np.repeat((texts > CROWDED) | told[start], texts)
+        ready = np.ones(len(key), bool)
+        held = rows[:, :0]
+        if batch is not None and len(key):
+            held = rows[:, start[-1] :]
+            if crowded[-1]:
+                held = held[:, -1:].copy()
+                held[6] = 1
+            else:
+                ready[start[-1] :] = False
+        open_ = ready & ~told & ((np.repeat(texts, texts) > 1) | (rows[5] < 0))
+        out = np.concatenate([gone, rows[:, open_]], axis=1)
+        last = np.where(out[5] < 0, -1 - out[5], out[5])
+        mark = np.append(np.zeros(gone.shape[1], np.int64), crowded[open_])
+        yield _without_key(_batch(FOUND, out[0], out[2], out[3], out[4], last, mark), np.arange(len(last)) < gone.shape[1])
+
+
+def _without_key(batch: pa.RecordBatch, settled: np.ndarray) -> pa.RecordBatch:
+    """The batch with key NULL in ``settled`` rows."""
+    key = pa.array(batch.column("key").to_numpy(), mask=settled)
+    return pa.RecordBatch.from_arrays([key, *batch.columns[1:]], names=batch.schema.names)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of rows sorted by ``place``, cut only between places."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column("key").to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut or (held and held[-1].column("key")[-1].as_py() != keys[0]):
+        places = batch.column("place").to_numpy()
+        cut = int(np.searchsorted(places, places[-1]))
+        if cut or (held and held[-1].column("place")[-1].as_py() != places[0]):
             yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()[0] if held or cut else batch
             held = []
         held.append(batch.slice(cut))
@@ -160,25 +214,6 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats (key NULL) and, for keys with different texts, the earliest run of each text."""
-    for batch in _whole_keys(batches):
-        key, content, doc, tie, first, last = (batch.column(i).to_numpy().copy() for i in range(6))
-        known, inner = first < 0, last < 0
-        first, last = np.where(known, -1 - first, first), np.where(inner, -1 - last, last)
-        order = np.flatnonzero(~known)
-        order = order[np.lexsort((first[order], tie[order], doc[order], content[order], key[order]))]
-        earliest, later = _earliest_and_later(*(c[order] for c in (key, content, doc, tie, first)))
-        early = order[earliest]
-        same = np.append(False, key[early[1:]] == key[early[:-1]])[: len(early)]
-        open_ = early[same | np.append(same[1:], False)[: len(early)] | inner[early]]
-        gone = np.concatenate([np.flatnonzero(known), order[later]])
-        rows = np.concatenate([gone, open_])
-        out = _batch(FOUND, key[rows], doc[rows], tie[rows], first[rows], last[rows])
-        keys = pa.array(key[rows], mask=np.arange(len(rows)) < len(gone))
-        yield pa.RecordBatch.from_arrays([keys, *out.columns[1:]], names=out.schema.names)
-
-
 def repeated_windows(windows: np.ndarray, position: np.ndarray) -> np.ndarray:
     """Which windows (rows of bytes) also start at a smaller ``position``.
 
@@ -199,14 +234,18 @@ def repeated_windows(windows: np.ndarray, position: np.ndarray) -> np.ndarray:
 
 
 def _judge_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the windows of runs with one key in suffix order and return the repeated ones as runs."""
-    for batch in _whole_keys(batches):
-        key, doc, tie, first, last = (batch.column(i).to_numpy() for i in range(5))
-        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    """Put the windows of runs with one place in suffix order and return the repeated ones as runs (key NULL).
+
+    Crowded runs of one key have many places, so their other windows are
+    returned too, one by one with their key and content hash.
+    """
+    for batch in _whole_groups(batches):
+        place, key, doc, tie, first, last, crowded = (batch.column(i).to_numpy() for i in range(7))
+        cuts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         total = np.append(0, np.cumsum(last - first + 1))
         begin = 0
-        for cut, end in zip(cuts, np.append(cuts[1:], len(key))):
-            if total[end] - total[begin] < SORTED_WINDOWS and end < len(key):
+        for end in np.append(cuts[1:], len(place)):
+            if total[end] - total[begin] < SORTED_WINDOWS and end < len(place):
                 continue
             rows = np.arange(begin, end)
             begin = end
@@ -218,12 +257,19 @@ def _judge_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rank = np.empty(len(rows), np.int64)
             rank[np.lexsort((first[rows], tie[rows], doc[rows]))] = np.arange(len(rows))
             windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[run] + offset]
-            hit = np.flatnonzero(repeated_windows(windows, rank[run] * (MAX_RUN + 1) + offset))
+            found = repeated_windows(windows, rank[run] * (MAX_RUN + 1) + offset)
+            hit = np.flatnonzero(found)
             if len(hit):
                 start = np.append(True, (np.diff(hit) != 1) | (run[hit[1:]] != run[hit[:-1]]))
                 head, tail = hit[start], hit[np.append(start[1:], True)]
                 own = rows[run[head]]
-                yield _batch(FOUND, key[own], doc[own], tie[own], first[own] + offset[head], first[own] + offset[tail])
+                settled = _batch(RUNS, key[own], key[own], doc[own], tie[own], first[own] + offset[head], first[own] + offset[tail])
+                yield _without_key(settled, np.ones(len(own), bool))
+            left = np.flatnonzero(~found & (crowded[rows] > 0)[run])
+            if len(left):
+                half, own, start = _gram_hashes(data)[64], rows[run[left]], (at[run] + offset)[left]
+                content = _mixed(_mixed(half[start]) * np.uint64(3) + half[start + LENGTH - 64])
+                yield _batch(RUNS, key[own], content, doc[own], tie[own], first[own] + offset[left], first[own] + offset[left])
 
 
 def _with_position(docs: DataFrame) -> DataFrame:
@@ -243,16 +289,20 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """Per document with repeats: ``_doc``, ``_tie`` and ``spans``, byte ranges ``[first, last]`` of repeated window starts."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), content.alias("bytes"))
-    runs = texts.mapInArrow(_runs_of_texts, RUNS).repartition("key").sortWithinPartitions("key")
+    runs = texts.mapInArrow(_runs_of_texts, RUNS).repartition("key").sortWithinPartitions("key", "content", "doc", "tie", "first")
     found = stored(runs.mapInArrow(_compare_runs, FOUND))
 
-    wanted = found.where("key is not null").groupBy("doc", "tie").agg(F.collect_list(F.struct("key", "first", "last")).alias("runs"))
+    wanted = found.where("key is not null").groupBy("doc", "tie").agg(F.collect_list(F.struct("key", "first", "last", "crowded")).alias("runs"))
     opened = texts.join(wanted, ["doc", "tie"]).select("doc", "tie", "bytes", F.explode("runs").alias("run"))
+    place = F.when(F.col("run.crowded") > 0, F.xxhash64("doc", "tie", "run.first")).otherwise(F.col("run.key"))
     opened = opened.select(
-        "run.key", "doc", "tie", "run.first", "run.last",
+        place.alias("place"), "run.key", "doc", "tie", "run.first", "run.last", "run.crowded",
         F.substring("bytes", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + LENGTH).alias("bytes"))
-    judged = opened.distinct().repartition("key").sortWithinPartitions("key").mapInArrow(_judge_open_runs, FOUND)
-    every = found.where("key is null").unionByName(judged)
+    judged = stored(opened.distinct().repartition("place").sortWithinPartitions("place").mapInArrow(_judge_open_runs, RUNS))
+    by_content = Window.partitionBy("key", "content").orderBy("doc", "tie", "first")
+    met = judged.where("key is not null").withColumn("copy", F.rank().over(by_content)).where("copy > 1")
+    spans = [part.select("doc", "tie", "first", "last") for part in (found.where("key is null"), judged.where("key is null"), met)]
+    every = spans[0].union(spans[1]).union(spans[2])
     return every.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(
         F.collect_list(F.struct("first", "last")).alias("spans"))
 
