@@ -269,6 +269,23 @@ def test_license_model_on_held_out_variants(spark):
     assert found == {1: [(1, "all-rights-reserved")], 2: [], 3: []}
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    model = licenses.train_license_model(spark)
+    ordinary = "The river runs past the old mill and the boats go out at dawn"
+    for family, group in licenses.NOTICES.items():
+        for sentence in group:
+            words = sentence.split()
+            for mark in ("", " * ", "# "):
+                for at in range(1, len(words)):
+                    lines = [ordinary + ".", "", " ".join(words[:at]), " ".join(words[at:]), "", ordinary]
+                    assert [n[:2] for n in model.notices("\n".join(mark + line for line in lines))] == [(2, family)], lines
+    apache, mit = licenses.NOTICES["apache"][0], licenses.NOTICES["mit"][0]
+    long = f"{ordinary}. " * 30 + f"{apache} {mit} " + f"{ordinary}. " * 30
+    assert [n[1] for n in model.notices(long)] == ["apache", "mit"]
+    assert [n[:2] for n in model.notices(f"{ordinary}\n{mit[:-1]}\nAll rights reserved\n{ordinary}")] == [
+        (1, "mit"), (2, "all-rights-reserved")]
+
+
 def test_quality_counts_equal_a_plain_count(docs, texts):
     for r in quality_rules.judge_quality(quality_rules.measure_quality(docs)).collect():
         text = texts[r["doc_id"]] or ""

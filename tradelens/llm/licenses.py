@@ -1,17 +1,19 @@
 """Find licence notices in texts and name their family.
 
-A multinomial logistic regression over word one- and two-grams judges every
-line.  It is trained here on variants of public notice sentences, on made-up
-notices of no known family (the unknown class) and on ordinary sentences that
-use the same words.  A temperature fitted on held-out variants calibrates its
-probabilities.  A predicted family counts only if the line also resembles one
-of that family's sentences; otherwise the notice stays unknown.
+A multinomial logistic regression over word one- and two-grams judges the
+sentences of every paragraph, also where they are wrapped over lines.  It is
+trained here on variants of public notice sentences, on made-up notices of no
+known family (the unknown class) and on ordinary sentences that use the same
+words.  A temperature fitted on held-out variants calibrates its probabilities.
+A predicted family counts only if the words also resemble one of that family's
+sentences; otherwise the notice stays unknown.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,7 +98,11 @@ OTHER = {
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.5
 VARIANTS = 40
+SENTENCE_WORDS = 20
+PART_WORDS = 8
 _WORD = re.compile(r"[^\W_]+")
+_SENTENCE_END = re.compile(r"""(?<=[.!?])["')\]]*\s+(?=[^\sa-z0-9])""")
+_ENDED = re.compile(r"""[.!?][^\w.!?]*$""")
 _FILLER = "on it was with for had by one not but they from which were all there when what your said".split()
 
 
@@ -114,6 +120,32 @@ def _variants(sentence: str, n: int, rng: random.Random) -> list[list[str]]:
     return found
 
 
+def sentences(text: str) -> Iterator[list[tuple[int, bool, list[str]]]]:
+    """Sentences as pieces ``(line, continues, words)``, one for each line they touch.
+
+    A line without words, such as a bare comment mark, ends a paragraph and so
+    a sentence.  Long pieces are cut into parts.  A piece continues the one
+    before if it starts inside a line or in lower case.
+    """
+    pieces: list[tuple[int, bool, list[str]]] = []
+    for number, line in enumerate(text.split("\n")):
+        filled = False
+        for i, part in enumerate(_SENTENCE_END.split(line)):
+            if i and pieces:
+                yield pieces
+                pieces = []
+            found = _WORD.findall(part)
+            words = [w.lower() for w in found]
+            filled = filled or bool(words)
+            step = SENTENCE_WORDS if len(words) <= SENTENCE_WORDS else PART_WORDS
+            pieces += [(number, at > 0 or found[0][0].islower(), words[at : at + step]) for at in range(0, len(words), step)]
+        if pieces and (not filled or _ENDED.search(line[-20:])):
+            yield pieces
+            pieces = []
+    if pieces:
+        yield pieces
+
+
 @dataclass
 class LicenseModel:
     """Weights of every known n-gram per class, already divided by the temperature."""
@@ -133,19 +165,23 @@ class LicenseModel:
         odds = np.exp(score - score.max())
         return odds / odds.sum()
 
-    def judge(self, line: str) -> tuple[str, float, float] | None:
-        """Family, probability and template similarity of a notice; None for any other line.
-
-        A line whose n-grams together cannot lift any class above "none" is
-        left at once: the bound holds for every class.
-        """
-        words = _WORD.findall(line.lower())
+    def lift(self, words: list[str]) -> float:
+        """The most that the n-grams of ``words`` can lift any class above "none"."""
         known = [w in self.gain for w in words]
         if not any(known):
-            return None
+            return 0.0
         seen = {w for w, k in zip(words, known) if k}
         seen |= {f"{a} {b}" for a, b, x, y in zip(words, words[1:], known, known[1:]) if x and y}
-        if self.start + sum(self.gain.get(g, 0.0) for g in seen) <= 0:
+        return sum(self.gain.get(g, 0.0) for g in seen)
+
+    def judge(self, line: str) -> tuple[str, float, float] | None:
+        """Family, probability and template similarity of a notice; None for any other line."""
+        return self.judge_words(_WORD.findall(line.lower()))
+
+    def judge_words(self, words: list[str]) -> tuple[str, float, float] | None:
+        """As ``judge``.  Words that cannot lift any class above "none" are left at once."""
+        lift = self.lift(words)
+        if not lift or self.start + lift <= 0:
             return None
         chance = self.probabilities(words)
         if self.classes[int(chance.argmax())] == NONE:
@@ -157,6 +193,55 @@ class LicenseModel:
             return self.classes[order[0]], float(chance[order[0]]), alike
         return UNKNOWN, float(1 - chance[self.classes.index(NONE)]), alike
 
+    def _worth(self, family: str, words: list[str], n_pieces: int) -> float:
+        """How closely ``words`` fit a sentence of the family, without words to spare; next to nothing if unknown.
+
+        Squared, so that one good fit is worth more than two halves.
+        """
+        own = set(grams(words))
+        return max(((len(own & t) / len(own | t)) ** 2 for t in self.templates[family]), default=1e-6 / n_pieces)
+
+    def notices(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Line, family, probability and similarity of every notice.
+
+        Neighbouring pieces of a sentence are judged alone and together; the
+        notices kept are those that do not overlap and fit best in sum.
+        """
+        found = []
+        for pieces in sentences(text):
+            lifts = [self.lift(words) for _, _, words in pieces]
+            joins = [self.gain.get(f"{a[2][-1]} {b[2][0]}", 0.0) for a, b in zip(pieces, pieces[1:])]
+            if self.start + sum(lifts) + sum(joins) <= 0:
+                continue
+            best: list[tuple[float, int, tuple | None]] = [(0.0, 0, None)] + [(-1.0, 0, None)] * len(pieces)
+            for i in range(len(pieces)):
+                if best[i][0] >= best[i + 1][0]:
+                    best[i + 1] = (best[i][0], i, None)
+                words, bound, inner = [], self.start, 0
+                for j in range(i, len(pieces) if lifts[i] else i):
+                    words = words + pieces[j][2]
+                    bound += lifts[j] + (joins[j - 1] if j > i else 0.0)
+                    hit = self.judge_words(words) if lifts[j] and bound > 0 else None
+                    if hit:
+                        worth = best[i][0] + self._worth(hit[0], words, j - i + 1)
+                        if worth > best[j + 1][0]:
+                            best[j + 1] = (worth, i, hit)
+                    inner += len(pieces[j][2]) if j > i else 0
+                    if inner > SENTENCE_WORDS:
+                        break
+            chosen, end = [], len(pieces)
+            while end:
+                _, begin, hit = best[end]
+                if hit:
+                    chosen.append((begin, end, hit))
+                end = begin
+            last = -1
+            for begin, end, hit in reversed(chosen):
+                if hit[0] != UNKNOWN or begin != last or not pieces[begin][1]:  # else the rest of the notice before
+                    found.append((pieces[begin][0], *hit))
+                last = end
+        return found
+
 
 def train_license_model(spark: SparkSession, variants: int = VARIANTS, seed: int = 7) -> LicenseModel:
     """Fit on ``variants`` word lists per sentence; a quarter of them is held out to fit the temperature."""
@@ -185,7 +270,7 @@ def train_license_model(spark: SparkSession, variants: int = VARIANTS, seed: int
 
 
 def find_licenses(text: Column, model: LicenseModel) -> Column:
-    """Every notice of a text as ``array<struct<line, family, probability, similarity>>``, lines counted from 0."""
+    """Every notice of a text as ``array<struct<line, family, probability, similarity>>``, with its first line from 0."""
 
     @F.arrow_udf("array<struct<line:int,family:string,probability:double,similarity:double>>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -193,8 +278,8 @@ def find_licenses(text: Column, model: LicenseModel) -> Column:
                                    ("probability", pa.float64()), ("similarity", pa.float64())]))
         found = []
         for value in texts:
-            judged = ((i, model.judge(line)) for i, line in enumerate((value.as_py() or "").split("\n")))
-            found.append([dict(zip(("line", "family", "probability", "similarity"), (i, *hit))) for i, hit in judged if hit])
+            notices = model.notices(value.as_py() or "")
+            found.append([dict(zip(("line", "family", "probability", "similarity"), notice)) for notice in notices])
         return pa.array(found, kind)
 
     return scan(text)
