@@ -301,6 +301,26 @@ def test_quality_counts_equal_a_plain_count(docs, texts):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_quality_limits_do_not_jump_as_a_source_grows(spark):
+    def share(source, n, worst):  # the same spread of values at every size
+        return [("en", source, worst * (i * 7919 % n) / n if i % 5 < 3 or source == "clean" else 0.9) for i in range(n)]
+
+    limits = {}
+    for n in (50, 195, 205, 2000):
+        rows = spark.createDataFrame(share("clean", 8000, 0.1) + share("mixed", n, 0.1), "lang string, source string, value double")
+        found = quality_rules.adaptive_limits(rows.select("lang", "source", *(F.col("value").alias(m) for m in quality_rules.MEASURES)))
+        limits[n] = found.where("_source = 'mixed'").first()["max_symbol_share"]
+    assert all(0.1 < limit < 0.9 for limit in limits.values())
+    assert abs(limits[195] - limits[205]) < 0.05
+
+    sizes = {}
+    for n in (195, 205):
+        rows = spark.createDataFrame(share("clean", 8000, 0.4) + [("en", "plain", 0.0)] * n, "lang string, source string, value double")
+        found = quality_rules.adaptive_limits(rows.select("lang", "source", *(F.col("value").alias(m) for m in quality_rules.MEASURES)))
+        sizes[n] = found.where("_source = 'plain'").first()["max_symbol_share"]
+    assert abs(sizes[195] - sizes[205]) < 0.05
+
+
 def test_quality_labels(spark, sf001):
     judged = quality_rules.document_quality(spark, sf001).join(spark.read.parquet(os.path.join(sf001, "labels.parquet")), "doc_id")
     rows = judged.where("not base_failed").groupBy("quality", "kept").count().collect()

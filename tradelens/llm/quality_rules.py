@@ -2,9 +2,12 @@
 
 Each measure of a text (share of symbols, of capitals, of repeated words, ...)
 gets an upper limit per language and source, read from quantile sketches of
-that group.  Sketches are small and mergeable: a source with few documents
-borrows the limit of its whole language, whose sketch is merged from those of
-the sources.  Everything is built-in column functions.
+that group.  Sketches are small and mergeable: the quantiles of a source are
+blended with those of its whole language, whose sketch is merged from those of
+the sources.  The more documents a source has, the more its own count, but
+they never lift its limit above that of the language: otherwise a source full
+of bad documents would set the limit that lets them pass.  Everything is
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -88,24 +91,29 @@ def _group(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(f"_{name}")
 
 
-def adaptive_limits(measured: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def adaptive_limits(measured: DataFrame, spread: float = 4.0, even_rows: int = 200) -> DataFrame:
     """Per ``_lang`` and ``_source``: the upper limit of each measure, as ``max_<measure>``.
 
-    The limit lies ``spread`` quartile distances above the upper quartile.
-    Groups under ``least_rows`` documents take the sketch of their language.
+    The limit lies ``spread`` quartile distances above the upper quartile, and
+    at most at the limit of the language.  The quartiles of a source with
+    ``even_rows`` documents count as much as those of its language.
     """
     sketches = measured.groupBy(_group("lang"), _group("source")).agg(
         F.count(F.lit(1)).alias("_n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     by_lang = sketches.groupBy("_lang").agg(*(F.kll_merge_agg_double(m).alias(f"_all_{m}") for m in MEASURES))
-    chosen = sketches.join(by_lang, "_lang").select("_lang", "_source", *(
-        F.when(F.col("_n") >= least_rows, F.col(m)).otherwise(F.col(f"_all_{m}")).alias(m) for m in MEASURES))
+    own = F.col("_n") / (F.col("_n") + even_rows)
     quantile = lambda m, at: F.kll_sketch_get_quantile_double(F.col(m), F.lit(at))
-    return stored(chosen.select("_lang", "_source", *(
-        (quantile(m, 0.75) + spread * F.greatest(quantile(m, 0.75) - quantile(m, 0.25), F.lit(least))).alias(f"max_{m}")
+    blended = lambda m, at: own * quantile(m, at) + (1 - own) * quantile(f"_all_{m}", at)
+
+    def limit(quartile, m: str, least: float) -> Column:
+        return quartile(m, 0.75) + spread * F.greatest(quartile(m, 0.75) - quartile(m, 0.25), F.lit(least))
+
+    return stored(sketches.join(by_lang, "_lang").select("_lang", "_source", *(
+        F.least(limit(blended, m, least), limit(quantile, f"_all_{m}", least)).alias(f"max_{m}")
         for m, least in MEASURES.items())))
 
 
-def judge_quality(measured: DataFrame, spread: float = 4.0, least_rows: int = 200) -> DataFrame:
+def judge_quality(measured: DataFrame, spread: float = 4.0, even_rows: int = 200) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     A document fails the base rules with under 20 words or over 30 percent
@@ -114,7 +122,7 @@ def judge_quality(measured: DataFrame, spread: float = 4.0, least_rows: int = 20
     rows are written once, so that limits and verdicts see the same values.
     """
     measured = stored(measured)
-    limits = adaptive_limits(measured, spread, least_rows)
+    limits = adaptive_limits(measured, spread, even_rows)
     within = F.lit(True)
     for m in MEASURES:
         within = within & (F.col(m) <= F.col(f"max_{m}"))
