@@ -80,6 +80,17 @@ def test_neighbour_blocks_find_exact_top10(spark):
     assert recall >= 0.9
 
 
+def test_neighbours_are_found_when_few_cells_would_miss_them(spark):
+    vecs = np.random.default_rng(12).normal(size=(2500, 24))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id long, vec array<double>")
+    found = neighbors.top_k_cosine(df, "id", "vec", 10, probes=2).collect()
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    exact = {(i, int(j)) for i, row in enumerate(np.argsort(-near, axis=1)[:, :10]) for j in row}
+    assert len(exact & {(r["id"], r["other_id"]) for r in found}) >= 0.9 * len(exact)
+
+
 def test_hash_split_is_deterministic_and_complete(spark, sf001):
     d = ModelingData(spark, sf001)
     a = splits.split_by_hash(d.clustering_base, F.col("customer_unique_id"))
