@@ -49,6 +49,23 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add to each row what ``groups`` knows of its ``key``; NULL is a key like any other.
+
+    ``groups`` has one row per key, with the number of its rows in ``size``.
+    Groups with over a thousandth of all rows, of which there can only be a
+    thousand, reach their rows by broadcast; the shuffle deals the others, so no
+    task gets a whole large group.  Both tables are read more than once.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * 1000 > total
+    groups = groups.withColumnRenamed(key, "_group")
+    same = F.col(key).eqNullSafe(F.col("_group"))
+    hot = F.broadcast(groups.where(large))
+    others = rows.join(hot, same, "left_anti").join(groups.where(~large), same)
+    return rows.join(hot, same).unionByName(others).drop("_group")
+
+
 def chunks(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts of about ``limit`` bytes, so that a worker holds few at a time."""
     start = total = 0
