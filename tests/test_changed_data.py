@@ -13,7 +13,7 @@ from tradelens.schemas import RAW_TABLES
 def test_new_files_under_the_same_root_give_new_results(spark, sf0001, sf001, tmp_path):
     def copy(source):
         for name in RAW_TABLES:
-            shutil.copy(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+            shutil.copyfile(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
 
     copy(sf0001)
     before = modeling.split_by_time(spark, str(tmp_path)).count()
