@@ -8,7 +8,9 @@ and F1; standard precision/recall/MAP/NDCG at k).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,28 @@ def per_class_metrics(pred: DataFrame, positive: int = 1, label: str = "label",
     )
 
 
+def score_classifier(model: PipelineModel, data: DataFrame, key: str, labels: tuple[str, str]) -> DataFrame:
+    """Class, label text and certainty that a saved two-class pipeline gives every row.
+
+    A model with probabilities predicts 1 where that of class 1 exceeds a half.
+    One without has NULL there, and ``decision_score``, its raw score for class
+    1 minus that for class 0, decides by its sign.
+    """
+    scored = model.transform(data)
+    nothing = F.lit(None).cast("double")
+    if "probability" in scored.columns:
+        low = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        confidence, margin, positive = F.greatest(low, 1 - low), nothing, low > 0.5
+    else:
+        raw = vector_to_array("rawPrediction")
+        low, confidence, margin = nothing, nothing, raw[1] - raw[0]
+        positive = margin > 0
+    return scored.select(
+        key, positive.cast("int").alias("prediction"),
+        F.when(positive, labels[1]).otherwise(labels[0]).alias("prediction_label"),
+        low.alias("probability_low"), confidence.alias("confidence"), margin.alias("decision_score"))
+
+
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     err = F.col(label) - F.col(prediction)
     agg = pred.agg(

@@ -7,7 +7,7 @@ unpivoted to long form.  Distinct counts go through ``distinct`` then
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -291,3 +291,15 @@ def contract_audit(datasets: dict[str, tuple[DataFrame, list[str], str]]) -> Dat
             F.lit(name).alias("dataset_name"), F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
             F.count(F.lit(1)).alias("distinct_key_count"), F.round(share, 4).alias("critical_null_ratio")))
     return reduce(DataFrame.unionByName, audits)
+
+
+def text_profile(df: DataFrame, text: Container[str]) -> DataFrame:
+    """Per column of an all-text table: rows, filled values and, for the columns in ``text``, their characters."""
+    values = []
+    for name in df.columns:
+        value = F.col(f"`{name}`")
+        length = F.coalesce(F.sum(F.char_length(value)), F.lit(0)) if name in text else F.lit(None)
+        values.append(F.struct(
+            F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+            F.count_if(value != "").alias("filled"), length.cast("long").alias("characters")))
+    return df.agg(F.array(*values).alias("_columns")).select(F.inline("_columns"))

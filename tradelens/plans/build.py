@@ -12,12 +12,14 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tradelens.operators import clean, features, marts, quality, splits
 from tradelens.operators.features import CLASSIFICATION_NUMERICS, CLUSTERING_NUMERICS, REGRESSION_NUMERICS
 from tradelens.plans.data import Marketplace
 from tradelens.schemas import RAW_SCHEMAS, RAW_TABLES
-from tradelens.sources.raw import read_raw_table
+from tradelens.sources.model_store import exists
+from tradelens.sources.raw import ingest_csv, read_raw_table
 from tradelens.sources.sinks import write_dataset
 from tradelens.workspace import output_path
 
@@ -191,6 +193,17 @@ def ingest_bronze(spark, root):
     return spark.createDataFrame(list(counts.items()), "table_name string, rows long")
 
 
+def ingest_csv_files(spark, folder, files: dict[str, str] | None = None):
+    """Land the raw tables from CSV files as an all-text bronze layer, and report what each column holds.
+
+    ``files`` may give the path of single tables; the others are ``{table}.csv`` in ``folder``.
+    """
+    bronze = ingest_csv(spark, folder, lambda name: Warehouse(spark, folder).layer("bronze", name), files)
+    texts = {name: {f.name for f in schema if isinstance(f.dataType, StringType)} for name, schema in RAW_SCHEMAS.items()}
+    return reduce(DataFrame.unionByName, (
+        quality.text_profile(df, texts[name]).select(F.lit(name).alias("table_name"), "*") for name, df in bronze.items()))
+
+
 def build_silver(spark, root):
     wh = Warehouse(spark, root)
     ingest(wh)
@@ -227,9 +240,10 @@ GOLD_CONTRACTS = {
 
 
 def contract_audit(spark, root):
-    """Grain and label of the model datasets as they are stored after a build."""
-    build_gold_datasets(spark, root)
+    """Grain and label of the model datasets as they are stored; they are built only if one is absent."""
     wh = Warehouse(spark, root)
+    if not all(exists(spark, wh.layer("gold", name) + "/_SUCCESS") for name in GOLD_CONTRACTS):
+        build_gold_datasets(spark, root)
     return quality.contract_audit({n: (wh.read("gold", n), *c) for n, c in GOLD_CONTRACTS.items()})
 
 

@@ -9,9 +9,9 @@ model is trained once per state of the data and every consumer sees the same one
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,18 +20,20 @@ from tradelens.operators import evaluate, features, models, segments, splits
 from tradelens.operators.features import CLASSIFICATION_NUMERICS, CLUSTERING_NUMERICS, REGRESSION_NUMERICS
 from tradelens.plans.data import Marketplace
 from tradelens.schemas import RAW_TABLES
+from tradelens.sources import model_store
 from tradelens.sources.sinks import export_table, write_dataset
 from tradelens.workspace import files_digest, output_path
 
 ARTEFACT_VERSION = "v1"
 HELD_OUT = ("val", "test")
+RISK_LABELS = ("high review (>3)", "low review (<=3)")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+PIPELINES = {
+    "classification": features.classification_pipeline,
+    "regression": features.regression_pipeline,
+    "clustering": features.clustering_pipeline,
+}
 
 
 class ModelingData(Marketplace):
@@ -46,21 +48,28 @@ class ModelingData(Marketplace):
     def path(self, *parts: str) -> str:
         return output_path(self.spark, "artefacts", self.key, *parts)
 
-    def materialise(self, name: str, build) -> DataFrame:
+    def materialise(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``build()`` once under this root's artefacts and read it back (cuts lineage)."""
         path = self.path("data", name)
-        if not _exists(self.spark, path + "/_SUCCESS"):
-            write_dataset(build(), path)
+        if not model_store.exists(self.spark, path + "/_SUCCESS"):
+            write_dataset(build(), path, partition_by)
         return self.spark.read.parquet(path)
 
-    def fitted(self, name: str, fit, loader=PipelineModel.load):
-        path = self.path("models", name)
-        if _exists(self.spark, path + "/metadata"):
+    def fitted(self, name: str, fit, *settings, loader=PipelineModel.load):
+        """The saved model of this name and these estimator ``settings``, fitted and saved if there is none."""
+        path = self.path("models", f"{name}-{model_store.settings_digest(*settings)}")
+        if model_store.is_complete(self.spark, path):
             return loader(path)
         model = fit()
-        model.write().overwrite().save(path)
+        model_store.save(self.spark, model, path)
         return model
 
+    def record_metrics(self, family: str, metrics: DataFrame) -> DataFrame:
+        """Write the metrics of a family, one record per model, and return them as written."""
+        rows = self.spark.createDataFrame(metrics.collect(), metrics.schema)
+        rows.repartition(1).write.mode("overwrite").partitionBy("model").json(self.path("metrics", family))
+        return rows
+
     # splits ----------------------------------------------------------
     # The bases are written before splitting: the exact time quantiles then scan a
     # small written table instead of re-deriving the fact table for every pass.
@@ -105,65 +114,70 @@ class ModelingData(Marketplace):
         return self.spark.read.parquet(self.path("data", "item_index"))
 
     # feature sets ----------------------------------------------------
-    def _feature_set(self, name: str, data: DataFrame, numerics, label, pipeline: Pipeline, key: str):
+    def _feature_set(self, kind: str, data: DataFrame, numerics, label, key: str):
+        """The fitted feature pipeline, and the features of all splits with a folder for each split."""
+        pipeline = PIPELINES[kind]()
         prepared = features.prepare(data, numerics, label)
-        model = self.fitted(f"features_{name}", lambda: pipeline.fit(prepared.where(F.col("split") == "train")))
+        model = self.fitted(f"features_{kind}", lambda: pipeline.fit(prepared.where(F.col("split") == "train")), pipeline)
         cols = [key, "split", "features"] + (["label"] if label else [])
-        return model, self.materialise(f"features_{name}", lambda: model.transform(prepared).select(*cols))
+        name = f"features_{kind}-{model_store.settings_digest(pipeline)}"
+        return model, self.materialise(name, lambda: model.transform(prepared).select(*cols), ["split"])
 
     @cached_property
     def classification_features(self):
         return self._feature_set("classification", self.classification_split, CLASSIFICATION_NUMERICS,
-                                 "is_low_review", features.classification_pipeline(), "order_id")
+                                 "is_low_review", "order_id")
 
     @cached_property
     def regression_features(self):
         return self._feature_set("regression", self.regression_split, REGRESSION_NUMERICS, "order_gmv",
-                                 features.regression_pipeline(), "order_id")
+                                 "order_id")
 
     @cached_property
     def clustering_features(self):
         return self._feature_set("clustering", self.clustering_split, CLUSTERING_NUMERICS, None,
-                                 features.clustering_pipeline(), "customer_unique_id")
+                                 "customer_unique_id")
 
     @cached_property
     def oversampled_train(self) -> DataFrame:
         _, fs = self.classification_features
         return self.materialise(
-            "classification_train_oversampled",
+            f"classification_train_oversampled-{model_store.settings_digest(PIPELINES['classification']())}",
             lambda: splits.oversample_minority(fs.where(F.col("split") == "train"), "label"),
         )
 
     # fitted models ---------------------------------------------------
+    def _model(self, kind: str, name: str, factory, train):
+        estimator = factory()
+        return self.fitted(f"{kind}_{name}", lambda: estimator.fit(train()), PIPELINES[kind](), estimator,
+                           loader=_loader(estimator))
+
+    def _train(self, kind: str) -> DataFrame:
+        return getattr(self, f"{kind}_features")[1].where(F.col("split") == "train")
+
     def classifier(self, name: str):
-        return self.fitted(f"classifier_{name}", lambda: models.CLASSIFIERS[name]().fit(self.oversampled_train),
-                           loader=_loader(models.CLASSIFIERS[name]))
+        return self._model("classification", name, models.CLASSIFIERS[name], lambda: self.oversampled_train)
 
     def regressor(self, name: str):
-        _, fs = self.regression_features
-        train = fs.where(F.col("split") == "train")
-        return self.fitted(f"regressor_{name}", lambda: models.REGRESSORS[name]().fit(train),
-                           loader=_loader(models.REGRESSORS[name]))
+        return self._model("regression", name, models.REGRESSORS[name], lambda: self._train("regression"))
 
     def clusterer(self, name: str):
-        _, fs = self.clustering_features
-        train = fs.where(F.col("split") == "train")
-        return self.fitted(f"clusterer_{name}", lambda: models.CLUSTERERS[name]().fit(train),
-                           loader=_loader(models.CLUSTERERS[name]))
+        return self._model("clustering", name, models.CLUSTERERS[name], lambda: self._train("clustering"))
 
     def scoring_pipeline(self, kind: str, name: str) -> PipelineModel:
         """Feature stages and model as one saved pipeline (what scoring jobs load)."""
-        feature_model = getattr(self, f"{kind}_features")[0]
-        fit = {"classification": self.classifier, "regression": self.regressor,
-               "clustering": self.clusterer}[kind](name)
-        return self.fitted(f"scoring_{kind}_{name}", lambda: models.with_features(feature_model, fit))
+        family, fit = {"classification": (models.CLASSIFIERS, self.classifier), "regression": (models.REGRESSORS, self.regressor),
+                       "clustering": (models.CLUSTERERS, self.clusterer)}[kind]
+        return self.fitted(f"scoring_{kind}_{name}",
+                           lambda: models.with_features(getattr(self, f"{kind}_features")[0], fit(name)),
+                           PIPELINES[kind](), family[name]())
 
     @cached_property
     def als(self):
         from pyspark.ml.recommendation import ALSModel
 
         train = self.indexed.where(F.col("split") == "train")
-        return self.fitted("als", lambda: models.als().fit(train), loader=ALSModel.load)
+        return self.fitted("als", lambda: models.als().fit(train), models.als(), loader=ALSModel.load)
 
 
 # Fitted-model class of each estimator, for reloading saved models.
@@ -183,8 +197,8 @@ _MODEL_CLASSES = {
 }
 
 
-def _loader(factory):
-    module, _, cls = _MODEL_CLASSES[type(factory()).__name__].rpartition(".")
+def _loader(estimator):
+    module, _, cls = _MODEL_CLASSES[type(estimator).__name__].rpartition(".")
     return getattr(__import__(module, fromlist=[cls]), cls).load
 
 
@@ -320,7 +334,7 @@ def train_review_classifiers(spark, root):
         for split in HELD_OUT:
             pred = model.transform(fs.where(F.col("split") == split))
             parts.append((name, split, evaluate.classification_metrics(pred)))
-    return _long(parts)
+    return d.record_metrics("classification", _long(parts))
 
 
 def tune_review_classifier(spark, root):
@@ -328,8 +342,8 @@ def tune_review_classifier(spark, root):
     lr = models.logistic_regression()
     grid = models.grid(lr, regParam=[0.01, 0.05, 0.1], maxIter=[80, 120])
     tuned, scores = models.tune_holdout(d.oversampled_train, lr, grid, models.weighted_f1())
-    # The best setting, refitted on all of train, is what scoring and comparison load.
-    tuned.bestModel.write().overwrite().save(d.path("models", "classifier_logistic_tuned"))
+    # The best setting, refitted on all of train, is what the comparison loads.
+    d.fitted("classifier_logistic_tuned", lambda: tuned.bestModel, lr, loader=_loader(lr))
     rows = [(float(p[lr.regParam]), int(p[lr.maxIter]), float(s)) for p, s in scores]
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -i))
     return spark.createDataFrame(
@@ -359,7 +373,7 @@ def cross_validate_models(spark, root):
         _, fs = getattr(d, f"{kind}_features")
         cv, scores = models.tune_kfold(fs.where(F.col("split") == "train"), est, grid, metric())
         if name == "logistic_regression":
-            cv.bestModel.write().overwrite().save(d.path("models", "classifier_logistic_cv"))
+            d.fitted("classifier_logistic_cv", lambda: cv.bestModel, est, loader=_loader(est))
         texts = [",".join(f"{k}={p[est.getParam(k)]}" for k in values) for p, _ in scores]
         vals = [float(s) for _, s in scores]
         best = max(range(len(vals)), key=lambda i: (vals[i], -i))
@@ -379,7 +393,7 @@ def train_order_value_regressors(spark, root):
             long = m.select(F.inline(F.array(*[F.struct(F.lit(k).alias("metric"), F.col(k).alias("value"))
                                               for k in ("rmse", "mae", "r2")])))
             parts.append((name, split, long))
-    return _long(parts)
+    return d.record_metrics("regression", _long(parts))
 
 
 def train_customer_segments(spark, root):
@@ -395,26 +409,31 @@ def train_customer_segments(spark, root):
                 pred.groupBy(F.col("prediction").cast("int").alias("cluster"))
                 .agg(F.count(F.lit(1)).alias("cluster_size"))
                 .select(F.lit(name).alias("model"), F.lit(split).alias("split"), "cluster", "cluster_size",
-                        F.lit(float(sil)).alias("silhouette"))
+                        F.lit(float(sil)).alias("silhouette")).collect()
             )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+            pred.unpersist()
+    schema = "model string, split string, cluster int, cluster_size long, silhouette double"
+    return d.record_metrics("clustering", spark.createDataFrame([row for rows in frames for row in rows], schema))
+
+
+def _review_risk(d: ModelingData, orders: DataFrame, name: str) -> DataFrame:
+    data = features.prepare(orders, CLASSIFICATION_NUMERICS, None)
+    return evaluate.score_classifier(d.scoring_pipeline("classification", name), data, "order_id", RISK_LABELS)
 
 
 def score_review_risk(spark, root):
+    """Every reviewed order with the class and probability that the logistic model gives it."""
     d = _d(spark, root)
-    pipe = d.scoring_pipeline("classification", "logistic_regression")
-    data = features.prepare(d.classification_base, CLASSIFICATION_NUMERICS, None)
-    scored = pipe.transform(data)
-    p1 = vector_to_array("probability")[1]
-    return scored.select(
-        "order_id",
-        F.col("prediction").cast("int").alias("prediction"),
-        p1.alias("probability_low"),
-        F.greatest(p1, F.lit(1.0) - p1).alias("confidence"),
-    )
+    return _review_risk(d, d.classification_base, "logistic_regression").select(
+        "order_id", "prediction", "probability_low", "confidence")
+
+
+def review_risk_by_model(spark, root):
+    """Every reviewed order as each of the six saved classifiers sees it; the linear SVC gives a margin instead of a probability."""
+    d = _d(spark, root)
+    orders = d.materialise("classification_base", lambda: d.classification_base)
+    scored = [_review_risk(d, orders, name).select(F.lit(name).alias("model"), "*") for name in models.CLASSIFIERS]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def _feature_names(fs_model: PipelineModel, sample: DataFrame) -> list[str]:
@@ -482,26 +501,19 @@ def assign_segments(spark, root):
 
 
 def _tuned_logistic(d: ModelingData):
-    from pyspark.ml.classification import LogisticRegressionModel
-
-    def fit():
-        lr = models.logistic_regression()
-        grid = models.grid(lr, regParam=[0.01, 0.05, 0.1], maxIter=[80, 120])
-        return models.tune_holdout(d.oversampled_train, lr, grid, models.weighted_f1())[0].bestModel
-
-    return d.fitted("classifier_logistic_tuned", fit, loader=LogisticRegressionModel.load)
+    lr = models.logistic_regression()
+    grid = models.grid(lr, regParam=[0.01, 0.05, 0.1], maxIter=[80, 120])
+    return d.fitted("classifier_logistic_tuned",
+                    lambda: models.tune_holdout(d.oversampled_train, lr, grid, models.weighted_f1())[0].bestModel,
+                    lr, loader=_loader(lr))
 
 
 def _cv_logistic(d: ModelingData):
-    from pyspark.ml.classification import LogisticRegressionModel
-
-    def fit():
-        factory, values, _, metric = CV_GRIDS["logistic_regression"]
-        est = factory()
-        _, fs = d.classification_features
-        return models.tune_kfold(fs.where(F.col("split") == "train"), est, models.grid(est, **values), metric())[0].bestModel
-
-    return d.fitted("classifier_logistic_cv", fit, loader=LogisticRegressionModel.load)
+    factory, values, kind, metric = CV_GRIDS["logistic_regression"]
+    est = factory()
+    return d.fitted("classifier_logistic_cv",
+                    lambda: models.tune_kfold(d._train(kind), est, models.grid(est, **values), metric())[0].bestModel,
+                    est, loader=_loader(est))
 
 
 def compare_models(spark, root):

@@ -10,13 +10,14 @@ instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tradelens.schemas import RAW_SCHEMAS
+from tradelens.sources.model_store import exists
 
 
 class MissingInputError(ValueError):
@@ -99,17 +100,35 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
 
 
-def ingest_csv(spark: SparkSession, sources: Mapping[str, str], bronze_root: str) -> dict[str, int]:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A header CSV with every column as text, exactly as written: line breaks, quotes and outer spaces stay.
+
+    An empty field is NULL.  A file whose fields hold line breaks is read by one
+    task, so large tables should come as a folder of several files.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    # With a known row end, the reader leaves other line breaks inside values alone.
+    row_end = "\r\n" if header and header[0].endswith("\r") else "\n"
+    return spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False, lineSep=row_end)
+
+
+def ingest_csv(spark: SparkSession, folder: str, bronze: Callable[[str], str],
+               files: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
     """Land header CSVs as bronze Parquet, every column as text (casting happens in cleaning).
 
-    ``sources`` maps each raw table name to its CSV path; a missing table is an error.
+    A table comes from the path that ``files`` gives for it, else from
+    ``{table}.csv`` in ``folder``; a missing file or declared column is an error,
+    raised before anything is written.  ``bronze`` names the target of each table.
     """
-    from tradelens.sources.sinks import write_dataset
-
-    counts = {}
-    for name in RAW_SCHEMAS:
-        if name not in sources:
-            raise MissingInputError(f"no CSV given for raw table {name!r}")
-        df = spark.read.csv(sources[name], header=True, multiLine=True, escape='"')
-        counts[name] = write_dataset(df, f"{bronze_root.rstrip('/')}/{name}")
-    return counts
+    tables = {}
+    for name, schema in RAW_SCHEMAS.items():
+        path = (files or {}).get(name, f"{folder.rstrip('/')}/{name}.csv")
+        if not exists(spark, path):
+            raise MissingInputError(f"raw table {name!r} not found at {path}")
+        tables[name] = read_csv_text(spark, path)
+        missing = sorted(set(schema.names) - set(tables[name].columns))
+        if missing:
+            raise MissingInputError(f"{path}: missing declared columns {missing}")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(bronze(name))
+    return {name: spark.read.parquet(bronze(name)) for name in tables}
