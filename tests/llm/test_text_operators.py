@@ -177,6 +177,17 @@ def test_runs_of_a_crowded_key_are_not_gathered():
     assert first.num_rows + sum(b.num_rows for b in found) == 10_000
 
 
+def test_windows_sent_on_are_few_however_many_share_a_passage(spark):
+    rng = random.Random(6)
+    passage, digits = "".join(rng.choices("abcdefgh ", k=60)), lambda: "".join(rng.choices("0123456789", k=40))
+    for n in (900, 9000):
+        runs = [(i // 300, 1, i, 0, 0, 40, 1, f"{digits()}{passage}{digits()}".encode()) for i in range(n)]
+        rows = spark.createDataFrame(runs, "place long, key long, doc long, tie long, first int, last int, crowded int, bytes binary")
+        judged = rows.repartition("place").sortWithinPartitions("place").mapInArrow(repeats._judge_open_runs, repeats.JUDGED)
+        assert judged.count() == n
+        assert repeats._shared_windows(judged.where("key is not null")).count() < 0.5 * n
+
+
 @pytest.mark.parametrize("doc_id", [7, None])
 def test_rows_equal_in_id_and_text_count_as_one_document(spark, doc_id):
     text, later = " ".join(str(i) for i in range(90)), " ".join(str(i) for i in range(500, 590))

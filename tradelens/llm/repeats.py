@@ -13,8 +13,10 @@ a corpus in one place is out of reach, so suffixes are first dealt by content:
    windows are put in suffix order, key by key, and judged by their longest
    previous factor.
 4. A key with very many texts, as at the edge of a passage that many documents
-   share, is not gathered.  Its runs are dealt anywhere; each block of them
-   settles its own repeats, and the windows that are left meet by their content.
+   share, is not gathered.  Its runs are dealt anywhere, and each block of them
+   settles its own repeats.  Every window that is left marks a slot of a bit map
+   of fixed size; only those whose slot another block marked too can be repeats,
+   and these meet by their content.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ _BYTE_HASHES = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64) *
 
 RUNS = "key long, content long, doc long, tie long, first int, last int"
 FOUND = "key long, doc long, tie long, first int, last int, crowded int"
+JUDGED = "key long, doc long, tie long, first int, last int, left binary"
+SLOTS = 1 << 25
+SLOTS_A_CHUNK = 1 << 18
 
 
 def _joined(left: np.ndarray, right: np.ndarray, right_size: int) -> np.ndarray:
@@ -236,8 +241,8 @@ def repeated_windows(windows: np.ndarray, position: np.ndarray) -> np.ndarray:
 def _judge_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the windows of runs with one place in suffix order and return the repeated ones as runs (key NULL).
 
-    Crowded runs of one key have many places, so their other windows are
-    returned too, one by one with their key and content hash.
+    Crowded runs of one key have many places, so they are returned too, with the
+    content hash of each window in ``left``, 0 for those found to be repeats.
     """
     for batch in _whole_groups(batches):
         place, key, doc, tie, first, last, crowded = (batch.column(i).to_numpy() for i in range(7))
@@ -263,13 +268,71 @@ def _judge_open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 start = np.append(True, (np.diff(hit) != 1) | (run[hit[1:]] != run[hit[:-1]]))
                 head, tail = hit[start], hit[np.append(start[1:], True)]
                 own = rows[run[head]]
-                settled = _batch(RUNS, key[own], key[own], doc[own], tie[own], first[own] + offset[head], first[own] + offset[tail])
-                yield _without_key(settled, np.ones(len(own), bool))
-            left = np.flatnonzero(~found & (crowded[rows] > 0)[run])
-            if len(left):
-                half, own, start = _gram_hashes(data)[64], rows[run[left]], (at[run] + offset)[left]
+                yield _judged(None, doc[own], tie[own], first[own] + offset[head], first[own] + offset[tail], [None] * len(own))
+            open_ = crowded[rows] > 0
+            if open_.any():
+                half, start = _gram_hashes(data)[64], at[run] + offset
                 content = _mixed(_mixed(half[start]) * np.uint64(3) + half[start + LENGTH - 64])
-                yield _batch(RUNS, key[own], content, doc[own], tie[own], first[own] + offset[left], first[own] + offset[left])
+                content[found] = 0
+                own, ends = rows[open_], np.cumsum(n)
+                left = [content[end - size : end].tobytes() for end, size in zip(ends[open_], n[open_])]
+                yield _judged(key[own], doc[own], tie[own], first[own], last[own], left)
+
+
+def _judged(key: np.ndarray | None, doc: np.ndarray, tie: np.ndarray, first: np.ndarray, last: np.ndarray,
+            left: list[bytes | None]) -> pa.RecordBatch:
+    keys = pa.nulls(len(doc), pa.int64()) if key is None else pa.array(key)
+    columns = [keys, pa.array(doc), pa.array(tie), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(left, pa.binary())], names=[f.split()[0] for f in JUDGED.split(", ")])
+
+
+def _mark_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bit maps, in chunks, of the slots that the windows left here mark once or more, and twice or more."""
+    marks = np.zeros(SLOTS, np.uint8)
+    for batch in batches:
+        content = np.frombuffer(b"".join(batch.column("left").to_pylist()), np.uint64)
+        slots, times = np.unique(content[content > 0] % np.uint64(SLOTS), return_counts=True)
+        marks[slots] = np.minimum(marks[slots] + np.minimum(times, 2), 2)
+    for chunk, part in enumerate(marks.reshape(-1, SLOTS_A_CHUNK)):
+        if part.any():
+            yield pa.RecordBatch.from_pylist([{
+                "chunk": chunk, "once": np.packbits(part > 0).tobytes(), "twice": np.packbits(part > 1).tobytes()}])
+
+
+def _merge_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots of each chunk that were marked twice in all."""
+    held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            once, twice = (np.frombuffer(row[name], np.uint8) for name in ("once", "twice"))
+            if row["chunk"] in held:
+                before = held[row["chunk"]]
+                once, twice = before[0] | once, before[1] | twice | before[0] & once
+            held[row["chunk"]] = once, twice
+    for chunk, (_, twice) in held.items():
+        yield pa.RecordBatch.from_pylist([{"chunk": chunk, "twice": twice.tobytes()}])
+
+
+def _shared_windows(left: DataFrame) -> DataFrame:
+    """The windows left in crowded runs that may equal one of another block, as runs of one window."""
+    marked = left.select("left").mapInArrow(_mark_slots, "chunk long, once binary, twice binary")
+    twice = np.zeros((SLOTS // SLOTS_A_CHUNK, SLOTS_A_CHUNK // 8), np.uint8)
+    for row in marked.repartition("chunk").mapInArrow(_merge_slots, "chunk long, twice binary").collect():
+        twice[row["chunk"]] = np.frombuffer(row["twice"], np.uint8)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, doc, tie, first = (batch.column(i).to_numpy() for i in range(4))
+            parts = batch.column("left").to_pylist()
+            n = np.array([len(part) // 8 for part in parts], np.int64)
+            content, run = np.frombuffer(b"".join(parts), np.uint64), np.repeat(np.arange(len(n)), n)
+            slot = (content % np.uint64(SLOTS)).astype(np.int64)
+            met = np.flatnonzero((twice.ravel()[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 > 0) & (content > 0))
+            own = run[met]
+            start = first[own] + met - (np.cumsum(n) - n)[own]
+            yield _batch(RUNS, key[own], content[met], doc[own], tie[own], start, start)
+
+    return left.mapInArrow(choose, RUNS)
 
 
 def _with_position(docs: DataFrame) -> DataFrame:
@@ -298,9 +361,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     opened = opened.select(
         place.alias("place"), "run.key", "doc", "tie", "run.first", "run.last", "run.crowded",
         F.substring("bytes", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + LENGTH).alias("bytes"))
-    judged = stored(opened.distinct().repartition("place").sortWithinPartitions("place").mapInArrow(_judge_open_runs, RUNS))
+    judged = stored(opened.distinct().repartition("place").sortWithinPartitions("place").mapInArrow(_judge_open_runs, JUDGED))
     by_content = Window.partitionBy("key", "content").orderBy("doc", "tie", "first")
-    met = judged.where("key is not null").withColumn("copy", F.rank().over(by_content)).where("copy > 1")
+    met = _shared_windows(judged.where("key is not null")).withColumn("copy", F.rank().over(by_content)).where("copy > 1")
     spans = [part.select("doc", "tie", "first", "last") for part in (found.where("key is null"), judged.where("key is null"), met)]
     every = spans[0].union(spans[1]).union(spans[2])
     return every.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(
