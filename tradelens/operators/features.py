@@ -63,43 +63,43 @@ def _numeric_stages(numerics: list[str]) -> tuple[list, list[str]]:
     return [Imputer(inputCols=numerics, outputCols=filled, strategy="median")], filled
 
 
-def tabular_pipeline(numerics: list[str], state_col: str | None = "customer_state", text: str | None = None,
-                     text_col: str = "review_comment_message", top_k: int | None = None,
-                     label_col: str | None = None) -> Pipeline:
-    """Numerics (+ one-hot state) (+ optional TF-IDF or Word2Vec text) -> optional chi2 top-k -> scaler."""
+def _scaler(source: str) -> StandardScaler:
+    return StandardScaler(inputCol=source, outputCol="features", withMean=False, withStd=True)
+
+
+def tabular_pipeline(numerics: list[str], state_col: str | None = "customer_state") -> Pipeline:
+    """Numerics and, if asked, the one-hot state, scaled."""
     stages, inputs = _numeric_stages(numerics)
     if state_col:
         stages += [index_category(state_col, "state_idx"), one_hot("state_idx", "state_vec")]
         inputs.append("state_vec")
-    if text:
-        stages += [
-            tokenizer(text_col, "tokens"),
-            StopWordsRemover(inputCol="tokens", outputCol="tokens_clean"),
-        ]
-        if text == "tfidf":
-            stages += [HashingTF(inputCol="tokens_clean", outputCol="tf", numFeatures=16384),
-                       IDF(inputCol="tf", outputCol="text_vec")]
-        else:
-            stages += [Word2Vec(inputCol="tokens_clean", outputCol="text_vec", vectorSize=100, minCount=2, seed=42)]
-        inputs.append("text_vec")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="assembled", handleInvalid="keep"))
-    scaled_in = "assembled"
-    if top_k and label_col:
-        stages.append(
-            UnivariateFeatureSelector(
-                featuresCol="assembled", outputCol="selected", labelCol=label_col, selectionMode="numTopFeatures"
-            )
-            .setFeatureType("continuous" if text == "word2vec" else "categorical")
-            .setLabelType("categorical")
-            .setSelectionThreshold(top_k)
-        )
-        scaled_in = "selected"
-    stages.append(StandardScaler(inputCol=scaled_in, outputCol="features", withMean=False, withStd=True))
-    return Pipeline(stages=stages)
-
-
-def classification_pipeline(text: str | None = None, top_k: int | None = None) -> Pipeline:
-    return tabular_pipeline(CLASSIFICATION_NUMERICS, text=text, top_k=top_k, label_col="label")
+    return Pipeline(stages=[*stages, _scaler("assembled")])
+
+
+TEXT_METHODS = ("tfidf", "word2vec")
+
+
+def text_pipeline(method: str, text: str = "text", slots: int = 16384, top: int = 300, size: int = 100) -> Pipeline:
+    """Scaled features of a text column, from its tokens without English stop words (``tokens_clean``).
+
+    ``tfidf`` counts tokens in hashed ``slots``, weighs rare ones up and keeps the
+    ``top`` slots that tell most about ``label``.  ``word2vec`` learns a vector of
+    ``size`` numbers per word from its neighbours and takes their mean.
+    """
+    stages = [tokenizer(text, "tokens"), StopWordsRemover(inputCol="tokens", outputCol="tokens_clean")]
+    if method == "word2vec":
+        # Trained in several parts at a time; as many passes as parts at most.
+        learned = Word2Vec(inputCol="tokens_clean", outputCol="raw", vectorSize=size, minCount=2, numPartitions=8, maxIter=4, seed=42)
+        return Pipeline(stages=[*stages, learned, _scaler("raw")])
+    chosen = UnivariateFeatureSelector(featuresCol="weighted", outputCol="raw", labelCol="label", selectionMode="numTopFeatures")
+    chosen = chosen.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top)
+    counted = HashingTF(inputCol="tokens_clean", outputCol="counted", numFeatures=slots)
+    return Pipeline(stages=[*stages, counted, IDF(inputCol="counted", outputCol="weighted"), chosen, _scaler("raw")])
+
+
+def classification_pipeline() -> Pipeline:
+    return tabular_pipeline(CLASSIFICATION_NUMERICS)
 
 
 def regression_pipeline() -> Pipeline:

@@ -293,19 +293,23 @@ def review_tokens(spark, root):
 
 
 def review_text_features(spark, root):
-    """Opt-in text features (review text is written after the outcome, so it leaks the label)."""
+    """Two kinds of text features per reviewed order, learned from the training orders.
+
+    Not part of the review-risk models: a comment is written after the outcome.
+    """
     d = _d(spark, root)
-    msgs = d.review_rollup.select("order_id", F.coalesce("review_comment_message", F.lit("")).alias("review_comment_message"))
-    data = features.prepare(d.classification_split.join(msgs, "order_id", "left").fillna(
-        "", ["review_comment_message"]), CLASSIFICATION_NUMERICS, "is_low_review")
-    pipe = features.classification_pipeline(text="tfidf", top_k=300)
-    model = pipe.fit(data.where(F.col("split") == "train"))
-    out = model.transform(data)
-    return out.select(
-        "order_id", "split", "label",
-        F.size("tokens_clean").alias("token_count"),
-        vector_to_array("features").alias("features"),
-    )
+    text = F.coalesce("review_comment_message", F.lit("")).alias("text")
+    texts = d.materialise("review_texts", lambda: d.classification_split.join(
+        d.review_rollup.select("order_id", "review_comment_message"), "order_id", "left").select(
+        "order_id", "split", F.col("is_low_review").cast("double").alias("label"), text))
+    found = []
+    for method in features.TEXT_METHODS:
+        pipeline = features.text_pipeline(method)
+        model = d.fitted(f"text_{method}", lambda: pipeline.fit(texts.where("split = 'train'")), pipeline)
+        found.append(model.transform(texts).select(
+            F.lit(method).alias("method"), "order_id", "split", F.col("label").cast("int").alias("label"),
+            F.size("tokens_clean").alias("token_count"), vector_to_array("features").alias("features")))
+    return found[0].unionByName(found[1])
 
 
 # -------------------------------------------------------- feature sets ----

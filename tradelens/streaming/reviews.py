@@ -1,12 +1,9 @@
-"""Newest answer per review id, maintained from a stream of raw review rows.
+"""Newest answer per review id, kept in a table that a stream of raw review rows updates.
 
-Each micro-batch is parsed and validated exactly as batch cleaning does,
-then reduced by a streaming aggregation keyed by ``review_id``: the state
-store (checkpointed with the query) holds the best row per id, ordered by
-answer time, creation date, order id and score.  In update mode a batch
-emits only the ids it changed; those rows go to an exactly-once changelog,
-and the current table is the best row per id over the changelog.  A late,
-older answer never wins because the state already holds the newer one.
+Each micro-batch is parsed and validated as batch cleaning does and merged into
+the table by ``review_id``.  The best row of an id is the greatest by answer
+time, creation date, order id and score, so a late, older answer never wins.
+The stream itself keeps no state but its progress.
 """
 
 from __future__ import annotations
@@ -14,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators.clean import REVIEW_TS_FORMAT, latest_per_key
+from tradelens.operators.clean import REVIEW_TS_FORMAT
 from tradelens.schemas import RAW_SCHEMAS
-from tradelens.streaming.changelog import batch_writer, read_changelog, run_to_end
+from tradelens.streaming.changelog import run_to_end
+from tradelens.streaming.keyed_table import merger, read_table
 
 ORDER = ["review_answer_timestamp", "review_creation_date", "order_id", "review_score"]
 OUTPUT_SCHEMA = ("review_id string, order_id string, review_score int, review_creation_date timestamp, "
@@ -33,35 +31,17 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def best_per_review(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("review_id").agg(F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_best")).select(
-        "review_id", "_best.*"
-    )
-
-
-def start_review_latest(spark: SparkSession, source_dir: str, changelog: str, checkpoint: str,
-                        files_per_trigger: int = 1):
+def start_review_latest(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 1):
     stream = (
         spark.readStream.schema(RAW_SCHEMAS["order_reviews"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
-    best = best_per_review(parse_reviews(stream))
-    return (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(changelog))
-    )
-
-
-def current_reviews(spark: SparkSession, changelog: str) -> DataFrame:
-    log = read_changelog(spark, changelog, OUTPUT_SCHEMA + ", batch_id int")
-    latest = latest_per_key(log.drop("batch_id"), ["review_id"], ORDER)
-    return latest.select("review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp")
+    return parse_reviews(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        merger(table, "review_id", ORDER, checkpoint))
 
 
-def review_latest(spark: SparkSession, source_dir: str, changelog: str, checkpoint: str,
-                  files_per_trigger: int = 1) -> DataFrame:
+def review_latest(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every file now in ``source_dir`` (resuming from the checkpoint) and return the table."""
-    run_to_end(start_review_latest(spark, source_dir, changelog, checkpoint, files_per_trigger))
-    return current_reviews(spark, changelog)
+    run_to_end(start_review_latest(spark, source_dir, table, checkpoint, files_per_trigger))
+    return read_table(spark, table, OUTPUT_SCHEMA).select([c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
