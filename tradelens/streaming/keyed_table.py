@@ -17,10 +17,22 @@ from tradelens.operators.clean import latest_per_key
 from tradelens.sources.model_store import exists
 
 PARTS = 32
+#: Makes one row per key of the stored and the new rows; gets the rows and the key columns.
+Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def merge_batch(batch: DataFrame, name: str, table: str, key: str, order: list[str], parts: int = PARTS) -> None:
-    """Put the rows of a batch into ``table``; of rows with one ``key`` the greatest by ``order`` stays.
+def newest(*order: str) -> Combine:
+    """Of the rows with one key, keep the greatest by ``order``."""
+    return lambda rows, keys: latest_per_key(rows, keys, list(order))
+
+
+def total(*amounts: str) -> Combine:
+    """Add up the ``amounts`` of each key."""
+    return lambda rows, keys: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def merge_batch(batch: DataFrame, name: str, table: str, key: str, combine: Combine, parts: int = PARTS) -> None:
+    """Put the rows of a batch into ``table``, where ``combine`` makes one row of those with one ``key``.
 
     ``name`` tells the batch from all others, and is the same if it is replayed.
     """
@@ -33,19 +45,19 @@ def merge_batch(batch: DataFrame, name: str, table: str, key: str, order: list[s
             return
         if exists(spark, table):
             rows = rows.unionByName(spark.read.parquet(table).where(F.col("_part").isin(touched)))
-        merged = latest_per_key(rows, ["_part", key], order).withColumn("_batch", F.lit(name))
+        merged = combine(rows, ["_part", key]).withColumn("_batch", F.lit(name))
         merged.repartition("_part").write.mode("overwrite").partitionBy("_part").parquet(staged)
     spark.read.parquet(staged).drop("_batch").repartition("_part").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(table)
 
 
-def merger(table: str, key: str, order: list[str], checkpoint: str, parts: int = PARTS) -> Callable[[DataFrame, int], None]:
+def merger(table: str, key: str, combine: Combine, checkpoint: str, parts: int = PARTS) -> Callable[[DataFrame, int], None]:
     """What ``foreachBatch`` needs to keep ``table`` up to date for the stream with this ``checkpoint``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The stream's own id: a stream that starts afresh in the same folder gets another one.
         stream = batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0]
-        merge_batch(batch, f"{stream} {batch_id}", table, key, order, parts)
+        merge_batch(batch, f"{stream} {batch_id}", table, key, combine, parts)
 
     return merge
 
@@ -53,3 +65,11 @@ def merger(table: str, key: str, order: list[str], checkpoint: str, parts: int =
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The table as it stands; empty before the first batch."""
     return spark.read.parquet(table).drop("_part") if exists(spark, table) else spark.createDataFrame([], schema)
+
+
+def run_to_end(writer_stream) -> None:
+    """Start a stream, process every file there is now, and stop."""
+    query = writer_stream.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))

@@ -1,56 +1,72 @@
-"""Orders and GMV per purchase month, maintained from streams of orders and order lines.
-
-Both streams land in exactly-once changelogs (one folder per micro-batch).
-The monthly figures are then an ordinary aggregation over what has
-arrived, cleaned exactly like the batch layer: lines are de-duplicated by
-(order, line) and invalid prices and freight are NULL, so a line or an
-order that arrives late - days or weeks after its purchase - is counted as
-soon as it lands, and a replayed batch cannot count twice.
+"""Orders and GMV per purchase month, kept in a table that streams of orders and order lines update.
+
+The stream remembers, per order, its month and the sums of its lines.  A batch
+looks up only the orders it brings something for and passes on by how much
+their month changes, which is added to the table.  An order or a line that
+arrives late, even months after the purchase, is thus counted when it lands,
+and repeated lines count once.  Orders are remembered for good, because a line
+may follow its order at any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradelens.functions.columns import month_label
-from tradelens.operators.clean import clean_order_items
 from tradelens.schemas import RAW_SCHEMAS
-from tradelens.streaming.changelog import batch_writer, read_changelog, run_to_end
-
-
-def start_capture(spark: SparkSession, table: str, source_dir: str, changelog: str, checkpoint: str,
-                  files_per_trigger: int = 1):
-    stream = (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch_writer(changelog))
-
-
-def monthly_revenue_from(orders: DataFrame, items: DataFrame) -> DataFrame:
-    lines = clean_order_items(items)
-    per_order = lines.groupBy("order_id").agg(
-        (F.sum("price") + F.sum("freight_value")).alias("order_gmv")
-    )
-    dated = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
-        "order_id", "order_purchase_timestamp"
-    ).dropDuplicates(["order_id"])
-    return (
-        dated.join(per_order, "order_id", "left")
-        .groupBy(month_label("order_purchase_timestamp").alias("month"))
-        .agg(F.count(F.lit(1)).alias("order_count"), F.sum(F.coalesce("order_gmv", F.lit(0.0))).alias("gmv"))
-    )
+from tradelens.streaming.keyed_table import merger, read_table, run_to_end, total
+
+CHANGE = "month string, order_count long, gmv double"
+#: Month, line numbers seen, valid prices and freights with their sums, and what the table already holds of the order.
+ORDER_STATE = ("month string, lines array<int>, prices int, price double, freights int, freight double, "
+               "counted boolean, counted_gmv double")
+
+
+def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with their month and lines with their valid amounts, as rows of one kind."""
+    line = F.when(F.col("price") > 0, F.col("price")), F.when(F.col("freight_value") >= 0, F.col("freight_value"))
+    no_line = (F.lit(None).cast(kind).alias(name) for name, kind in (("line", "int"), ("price", "double"), ("freight", "double")))
+    return orders.select("order_id", month_label("order_purchase_timestamp").alias("month"), *no_line).unionByName(items.select(
+        "order_id", F.lit(None).cast("string").alias("month"), F.col("order_item_id").alias("line"),
+        line[0].alias("price"), line[1].alias("freight")))
+
+
+def count_order(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in what arrived for one order and return how its month changes."""
+    month, lines, prices, price, freights, freight, counted, before = (
+        state.get if state.exists else (None, [], 0, 0.0, 0, 0.0, False, 0.0))
+    lines = set(lines)
+    for batch in events:
+        for event in batch.itertuples():
+            if isinstance(event.month, str):
+                month = event.month
+            if pd.notna(event.line) and int(event.line) not in lines:
+                lines.add(int(event.line))
+                if pd.notna(event.price):
+                    prices, price = prices + 1, price + float(event.price)
+                if pd.notna(event.freight):
+                    freights, freight = freights + 1, freight + float(event.freight)
+    gmv = price + freight if prices and freights else 0.0
+    if month and (not counted or gmv != before):
+        yield pd.DataFrame({"month": [month], "order_count": [int(not counted)], "gmv": [gmv - before]})
+        counted, before = True, gmv
+    state.update((month, sorted(lines), prices, price, freights, freight, counted, before))
 
 
 def monthly_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, work: str,
                            files_per_trigger: int = 1) -> DataFrame:
-    """Capture all files now in both sources (resuming from checkpoints); return the monthly table."""
-    for table, source in (("shop_orders", orders_dir), ("order_items", items_dir)):
-        run_to_end(start_capture(spark, table, source, f"{work}/{table}/log", f"{work}/{table}/checkpoint",
-                                 files_per_trigger))
-    orders = read_changelog(spark, f"{work}/shop_orders/log")
-    items = read_changelog(spark, f"{work}/order_items/log")
-    cols = [f.name for f in RAW_SCHEMAS["order_items"].fields]
-    return monthly_revenue_from(orders, items.select(*cols))
+    """Process all files now in both sources, resuming from the checkpoint below ``work``; return the monthly table."""
+    orders, items = (
+        spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+        for name, source in (("shop_orders", orders_dir), ("order_items", items_dir)))
+    changes = order_events(orders, items).groupBy("order_id").applyInPandasWithState(
+        count_order, CHANGE, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
+    table, checkpoint = f"{work}/monthly_revenue", f"{work}/checkpoint"
+    run_to_end(changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        merger(table, "month", total("order_count", "gmv"), checkpoint, parts=1)))
+    return read_table(spark, table, CHANGE).select("month", "order_count", "gmv")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.clean import REVIEW_TS_FORMAT
 from tradelens.schemas import RAW_SCHEMAS
-from tradelens.streaming.changelog import run_to_end
-from tradelens.streaming.keyed_table import merger, read_table
+from tradelens.streaming.keyed_table import merger, newest, read_table, run_to_end
 
 ORDER = ["review_answer_timestamp", "review_creation_date", "order_id", "review_score"]
 OUTPUT_SCHEMA = ("review_id string, order_id string, review_score int, review_creation_date timestamp, "
@@ -38,7 +37,7 @@ def start_review_latest(spark: SparkSession, source_dir: str, table: str, checkp
         .parquet(source_dir)
     )
     return parse_reviews(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        merger(table, "review_id", ORDER, checkpoint))
+        merger(table, "review_id", newest(*ORDER), checkpoint))
 
 
 def review_latest(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
