@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.operators import evaluate, patterns, recommend
+from tradelens.operators.topk import top_per_group
 from tradelens.plans.modeling import ModelingData
 from tradelens.sources.sinks import write_dataset
 
@@ -68,10 +69,8 @@ def train_als_recommender(spark, root):
         held = d.indexed.where(F.col("split") == split)
         rating = evaluate.rating_metrics(model.transform(held), "rating", "prediction")
         users = held.select("user_idx", "customer_unique_id").distinct()
-        recs = model.recommendForUserSubset(users.select("user_idx"), TOP_N)
-        flat = recs.select("user_idx", F.posexplode("recommendations").alias("pos", "r")).select(
-            "user_idx", (F.col("pos") + 1).alias("rank"), F.col("r.item_idx").alias("item_idx")
-        )
+        recs = recommend.top_products(model, users, TOP_N)
+        flat = top_per_group(recs, "user_idx", [F.desc("score"), F.asc("item_idx")], TOP_N)
         ranking = evaluate.ranking_metrics(flat, held.select("user_idx", "item_idx"), "user_idx", "item_idx", TOP_N)
         r, k = rating.first(), ranking.first()
         rows.append((split, r["total_rows"], r["scorable_rows"], r["rmse"], k["precision_at_10"],
