@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tradelens.operators.models import CLASSIFIERS
 from tradelens.plans import modeling
 
 
@@ -43,3 +44,40 @@ def test_segments_and_scores(spark, sf001):
     risk = modeling.score_review_risk(spark, sf001)
     bad = risk.where((F.col("prediction") == 1) != (F.col("probability_low") > 0.5)).count()
     assert bad == 0
+
+
+def test_every_classifier_scores_every_order(spark, sf001):
+    scores = modeling.review_risk_by_model(spark, sf001).cache()
+    orders = modeling.classification_base(spark, sf001).count()
+    assert {r["model"]: r["count"] for r in scores.groupBy("model").count().collect()} == dict.fromkeys(CLASSIFIERS, orders)
+    margin = F.col("model") == "linear_svc"
+    positive = F.when(margin, F.col("decision_score") > 0).otherwise(F.col("probability_low") > 0.5)
+    assert scores.where(positive.isNull() | (positive.cast("int") != F.col("prediction"))).count() == 0
+    assert scores.where(margin != F.col("probability_low").isNull()).count() == 0
+    assert scores.where(margin == F.col("decision_score").isNull()).count() == 0
+    logistic = scores.where("model = 'logistic_regression'").select("order_id", "prediction", "probability_low", "confidence")
+    assert sorted(logistic.collect()) == sorted(modeling.score_review_risk(spark, sf001).collect())
+
+
+def test_comparison_importance_and_value_bands(spark, sf001):
+    ranked = modeling.compare_models(spark, sf001).collect()
+    trained = {r["model"]: r["value"] for r in modeling.train_review_classifiers(spark, sf001).where(
+        "split = 'test' and metric = 'accuracy'").collect()}
+    for task in ("classification", "regression", "clustering"):
+        rows = sorted((r for r in ranked if r["task"] == task), key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) >= 3
+        values = [r["value"] for r in rows]
+        assert values == sorted(values, reverse=task != "regression")
+    assert trained.items() <= {r["model"]: r["value"] for r in ranked}.items()
+    weights = modeling.feature_importance(spark, sf001).collect()
+    assert {r["model"] for r in weights} == {"random_forest", "gbt", "decision_tree"}
+    assert all(0 <= r["importance"] <= 1 and r["rank"] <= 10 and r["feature"] for r in weights)
+    bands = modeling.score_order_value(spark, sf001)
+    width = bands.select(F.round(F.col("upper_band") - F.col("lower_band"), 6)).distinct().collect()
+    assert len(width) == 1 and width[0][0] > 0 and bands.count() == modeling.regression_base(spark, sf001).count()
+
+
+def test_everyone_gets_a_segment(spark, sf001):
+    people = modeling.assign_segments(spark, sf001)
+    assert people.count() == modeling.clustering_base(spark, sf001).count()
+    assert people.where("segment is null or cluster not between 0 and 5").count() == 0

@@ -193,16 +193,14 @@ def column_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     return {c: row[c] for c in cols}
 
 
-def impute_median(df: DataFrame, cols: list[str], medians: Mapping[str, float] | None = None) -> DataFrame:
-    """Fill NULLs with each column's median (learned from ``df`` unless given).
+def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Fill NULLs with each column's median.
 
-    The medians come from one sketch aggregate over all columns; only those
-    few numbers reach the driver and return as literals.
+    The medians are a one-row subquery of the plan: planning starts no job, and
+    Spark leaves them out where no filled column is used.
     """
-    medians = medians if medians is not None else column_medians(df, cols)
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(medians[c]).cast(df.schema[c].dataType)) for c in cols}
-    )
+    medians = df.agg(F.struct(*(approx_quantile(c, 0.5).alias(c) for c in cols))).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), medians[c].cast(df.schema[c].dataType)) for c in cols})
 
 
 def clean_products(products: DataFrame) -> DataFrame:
@@ -246,21 +244,6 @@ def clean_category_translation(translation: DataFrame) -> DataFrame:
     return dedup_by_key(translation, ["product_category_name"])
 
 
-def clean_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The whole silver layer from the raw tables."""
-    return {
-        "shop_orders": clean_orders(raw["shop_orders"]),
-        "customers": clean_customers(raw["customers"]),
-        "order_items": clean_order_items(raw["order_items"]),
-        "order_payments": clean_order_payments(raw["order_payments"]),
-        "order_reviews": clean_order_reviews(raw["order_reviews"]),
-        "products": clean_products(raw["products"]),
-        "sellers": clean_sellers(raw["sellers"]),
-        "geolocation": clean_geolocation(raw["geolocation"]),
-        "category_translation": clean_category_translation(raw["category_translation"]),
-    }
-
-
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Remove fully identical rows."""
     return df.distinct()

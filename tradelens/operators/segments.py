@@ -39,13 +39,3 @@ def label_segments(summary: DataFrame) -> DataFrame:
         .otherwise(ACTIVE)
     )
     return joined.select("cluster", name.alias("segment"))
-
-
-def rule_clusters(clustering_base: DataFrame) -> DataFrame:
-    """A transparent rule-made clustering: order-count band x 2 + churned flag (0..5).
-
-    Used to check the summary and naming steps against exact expectations.
-    """
-    band = F.least(F.col("frequency_orders"), F.lit(3)) * 2 - 2
-    late = F.coalesce((F.col("recency_days") > 365).cast("int"), F.lit(0))
-    return clustering_base.withColumn("cluster", (band + late).cast("int"))

@@ -500,8 +500,10 @@ def assign_segments(spark, root):
     ).join(F.broadcast(_segment_names(d)), "cluster", "left").select(
         "customer_unique_id", "recency_days", "frequency_orders", "monetary_value", "cluster", "segment"
     )
-    export_table(out, d.path("exports", "segments_csv"))
-    return out
+    write_dataset(out, d.path("exports", "segments"))
+    written = spark.read.parquet(d.path("exports", "segments"))
+    export_table(written, d.path("exports", "segments_csv"))
+    return written
 
 
 def _tuned_logistic(d: ModelingData):
