@@ -134,16 +134,15 @@ def test_master_keeps_grain_on_odd_tables(spark, odd):
     assert m.reviews.count() == m.reviews.select("review_id").distinct().count()
 
 
-def test_saved_scoring_pipeline_reloads_to_same_predictions(spark, sf0001):
-    from pyspark.ml import PipelineModel
-
-    from tradelens.operators import features
+def test_saved_scoring_pipeline_reloads_to_same_predictions(spark, sf0001, monkeypatch):
+    from tradelens.operators import features, models
 
     d = ModelingData(spark, sf0001)
     pipe = d.scoring_pipeline("classification", "logistic_regression")
     data = features.prepare(d.classification_base, features.CLASSIFICATION_NUMERICS, None)
     first = {r["order_id"]: r["prediction"] for r in pipe.transform(data).collect()}
-    again = PipelineModel.load(d.path("models", "scoring_classification_logistic_regression"))
+    monkeypatch.setattr(models, "with_features", lambda *_: pytest.fail("fitted again instead of loaded"))
+    again = ModelingData(spark, sf0001).scoring_pipeline("classification", "logistic_regression")
     assert {r["order_id"]: r["prediction"] for r in again.transform(data).collect()} == first
 
 
