@@ -37,9 +37,9 @@ def churn_base(orders: DataFrame, horizon: str = HORIZON) -> DataFrame:
 
 
 def churn_pipeline() -> Pipeline:
-    """Scaled measures into a logistic model of ``churned``."""
+    """Scaled measures into a logistic model of ``label``."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=MEASURES, outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features"),
-        LogisticRegression(labelCol="churned", regParam=0.001, maxIter=100),
+        LogisticRegression(regParam=0.001, maxIter=100),
     ])

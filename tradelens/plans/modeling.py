@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.operators import evaluate, features, models, segments, splits
+from tradelens.operators import drift, evaluate, features, models, segments, splits
 from tradelens.operators.features import CLASSIFICATION_NUMERICS, CLUSTERING_NUMERICS, REGRESSION_NUMERICS
 from tradelens.plans.data import Marketplace
 from tradelens.schemas import RAW_TABLES
@@ -259,6 +259,13 @@ def split_summary(spark, root):
     )
 
 
+def feature_drift(spark, root):
+    """Whether newer orders still look like those the review-risk models were trained on."""
+    numbers = {name: F.col(name) for name in (*CLASSIFICATION_NUMERICS, "is_low_review")}
+    return drift.feature_drift(_d(spark, root).classification_split, numbers | {"order_gmv": F.round("order_gmv", 2)},
+                               ["customer_state"])
+
+
 def drop_train_overlap(spark, root):
     return splits.drop_train_overlap(_d(spark, root).classification_split, "customer_unique_id").select(
         "order_id", "split"

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.operators import analytics, marts, quality, topk
+from tradelens.operators import analytics, demand, distances, marts, quality, topk, trends
 from tradelens.plans.data import Marketplace
+from tradelens.workspace import checkpoint_dir
 
 # Default dashboard filter: purchase dates, buyer states and accepted payment types.
 DASHBOARD_START, DASHBOARD_END = "2022-01-01", "2023-06-30"
@@ -360,6 +361,27 @@ def payment_reconciliation(spark, root):
     return analytics.payment_reconciliation(m.orders, m.item_rollup, m.payment_rollup)
 
 
+def freight_by_distance(spark, root):
+    """How freight cost and delivery time grow with the distance between seller and buyer."""
+    m = _m(spark, root)
+    return distances.freight_by_distance(
+        distances.line_distances(m.items, m.orders, m.customers_geo, m.sellers, m.city_centroids))
+
+
+def forecast_category_demand(spark, root):
+    """Items each category will sell in the next three months, with a test on the last three known ones."""
+    m = _m(spark, root)
+    # Written once: the forecast reads the monthly counts several times.
+    checkpoint_dir(spark)
+    return demand.forecast_demand(demand.monthly_demand(m.enriched_items, m.orders).checkpoint())
+
+
+def explorer_trends(spark, root):
+    """Sales by category, new and returning buyers, payment types and review scores per day, week and month."""
+    m = _m(spark, root)
+    return trends.explorer_trends(m.master, m.payments, m.orders)
+
+
 def value_histograms(spark, root):
     return analytics.value_histograms(_m(spark, root).master)
 
