@@ -33,24 +33,58 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License.",
         "This software is distributed under the terms of the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache",
     ),
     "mit": (
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "SPDX-License-Identifier: MIT",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it under the terms of the GNU GPL.",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL version 2 or any later version.",
+        "SPDX-License-Identifier: GPL",
+    ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it under the terms of the GNU LGPL.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Released under the LGPL version 2.1 or any later version.",
+        "SPDX-License-Identifier: LGPL",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it under the terms of the GNU AGPL.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL version 3 or any later version.",
+        "SPDX-License-Identifier: AGPL",
     ),
     "bsd": (
         "Licensed under the 3-clause BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "SPDX-License-Identifier: BSD",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is granted.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
         "Licensed under the MPL 2.0.",
+        "SPDX-License-Identifier: MPL",
+    ),
+    "epl": (
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the EPL 2.0.",
+        "SPDX-License-Identifier: EPL",
     ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
@@ -59,25 +93,41 @@ NOTICES = {
     "cc-by-sa": (
         "Licensed under CC BY-SA 4.0.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
     ),
     "public-domain": (
         "This work has been dedicated to the public domain under CC0 1.0.",
         "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: CC0",
     ),
     "all-rights-reserved": ("All rights reserved.", "Copyright by the author, all rights reserved."),
 }
 
-#: Made-up notices of no known family, and ordinary sentences that share their words.
+#: Made-up notices of no known family; ordinary sentences that share their words, and parts of notices that name no family.
 OTHER = {
     UNKNOWN: (
         "Licensed under the Harbour Community License, version 7.",
         "This data set is provided under the Northwind terms of use.",
         "Use of this file is subject to a separate licence agreement.",
         "Distributed under a custom license, see the enclosed file.",
+        "SPDX-License-Identifier: LicenseRef-Harbour",
     ),
     NONE: (
         "She got her driving license last week and drove to the sea.",
@@ -91,6 +141,10 @@ OTHER = {
         "The source of the river is in the mountains of the north.",
         "Students at MIT were released early on Friday.",
         "This is the house, and that is the garden in which it stands.",
+        "This program is free software: you can redistribute it and/or modify it.",
+        "This library is free software, and you can redistribute it or modify it.",
+        "License as published by the Free Software Foundation.",
+        "Either version 3 of the License, or (at your option) any later version.",
         "The domain of the function is the set of real numbers.",
     ),
 }
@@ -110,12 +164,25 @@ def grams(words: list[str]) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _variants(sentence: str, n: int, rng: random.Random) -> list[list[str]]:
-    """Word lists of a sentence with some words lost and others around it."""
+def _likeness(own: set[str], family: str) -> float:
+    """How much of all n-grams the words share with the closest sentence of a family."""
+    return max(len(own & t) / len(own | t) for t in (set(grams(_WORD.findall(s.lower()))) for s in NOTICES[family]))
+
+
+def _variants(sentence: str, n: int, rng: random.Random, family: str | None = None) -> list[list[str]]:
+    """Word lists of a sentence with some words lost and others around it.
+
+    Losing a word can turn the notice of one ``family`` into that of another, as
+    "ShareAlike" does; such lists are left out.
+    """
     words = _WORD.findall(sentence.lower())
     found = [words]
     while len(found) < n:
         kept = [w for w in words if rng.random() > 0.08] or words
+        if len(kept) < len(words) and family in NOTICES:
+            own = set(grams(kept))
+            if _likeness(own, family) <= max(_likeness(own, other) for other in NOTICES if other != family):
+                continue
         found.append(rng.choices(_FILLER, k=rng.randint(0, 3)) + kept + rng.choices(_FILLER, k=rng.randint(0, 3)))
     return found
 
@@ -235,9 +302,15 @@ class LicenseModel:
                 if hit:
                     chosen.append((begin, end, hit))
                 end = begin
-            last = -1
+            last, first = 0, len(found)
             for begin, end, hit in reversed(chosen):
-                if hit[0] != UNKNOWN or begin != last or not pieces[begin][1]:  # else the rest of the notice before
+                # What goes on without a new start belongs to the notice before, unless both name a family of their own.
+                if len(found) > first and all(continues for _, continues, _ in pieces[last : begin + 1]):
+                    if found[-1][1] == UNKNOWN:
+                        found[-1] = (found[-1][0], *hit)
+                    elif hit[0] not in (UNKNOWN, found[-1][1]):
+                        found.append((pieces[begin][0], *hit))
+                else:
                     found.append((pieces[begin][0], *hit))
                 last = end
         return found
@@ -247,7 +320,7 @@ def train_license_model(spark: SparkSession, variants: int = VARIANTS, seed: int
     """Fit on ``variants`` word lists per sentence; a quarter of them is held out to fit the temperature."""
     rng = random.Random(seed)
     sentences = [(c, s) for c, group in (NOTICES | OTHER).items() for s in group]
-    rows = [(c, w, i % 4 == 3) for c, s in sentences for i, w in enumerate(_variants(s, variants, rng))]
+    rows = [(c, w, i % 4 == 3) for c, s in sentences for i, w in enumerate(_variants(s, variants, rng, c))]
     words = sorted({w for _, s in sentences for w in _WORD.findall(s.lower())})
     for i, word in enumerate(words * 4):  # words of a notice that stand alone among others are none
         rows.append((NONE, rng.choices(_FILLER, k=3) + [word, *rng.choices(words, k=i % 3)], i % 4 == 3))
@@ -286,7 +359,10 @@ def find_licenses(text: Column, model: LicenseModel) -> Column:
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFrame:
-    """Add ``notices`` to each row with a ``text``; NULL and empty texts have an empty list."""
+    """Add ``notices`` to each row with a ``text``; NULL and empty texts have an empty list.
+
+    An input column named ``notices`` is replaced.
+    """
     model = model or train_license_model(docs.sparkSession)
     return docs.withColumn("notices", find_licenses(F.col("text"), model))
 
