@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import stored, table
+from tradelens.llm.language_model import least_of_most_frequent
 
 HEAD_WORDS = 500_000
 HEAD_CHARS = 24
@@ -100,8 +101,9 @@ def count_tokens(docs: DataFrame, path: str, head_words: int = HEAD_WORDS) -> Da
     """
     spark = docs.sparkSession
     words = count_distinct_words(docs, path)
-    short = words.where(F.length("word") <= HEAD_CHARS).orderBy(F.desc("total"), "word").limit(head_words)
-    head = short.select("word", "pieces").toArrow()
+    short = words.where(F.length("word") <= HEAD_CHARS)
+    least = least_of_most_frequent(short, "total", head_words)
+    head = short.where(F.col("total") >= least).select("word", "pieces").toArrow()
     frequent = spark.sparkContext.broadcast((head["word"].to_pylist(), head["pieces"].to_pylist()))
 
     @F.arrow_udf("struct<tokens:long,rest:array<string>>")
