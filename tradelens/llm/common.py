@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,6 +49,19 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def filter_documents(docs: DataFrame, needed: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` returns, given only the ``needed`` columns, with all columns of ``docs``.
+
+    The others travel aside, so whatever ``work`` adds for itself never meets a
+    column of the user that has the same name.
+    """
+    quoted = {c: F.col(f"`{c}`") for c in docs.columns}
+    others = [column for name, column in quoted.items() if name not in needed]
+    aside = [F.struct(*others).alias("_others")] if others else []
+    done = work(docs.select(*needed, *aside))
+    return done.select(*[column if name in needed else F.col("_others").getField(name).alias(name) for name, column in quoted.items()])
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Add to each row what ``groups`` knows of its ``key``; NULL is a key like any other.
 

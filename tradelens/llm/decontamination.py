@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import table
+from tradelens.llm.common import filter_documents, table
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -180,4 +180,4 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The documents without a passage of the benchmark; their columns stay as they are."""
-    return find_leaks(docs.drop("leaks"), benchmark, least).where(F.size("leaks") == 0).select(*docs.columns)
+    return filter_documents(docs, ("text",), lambda own: find_leaks(own, benchmark, least).where(F.size("leaks") == 0))

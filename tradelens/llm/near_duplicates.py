@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import stored, table
+from tradelens.llm.common import filter_documents, stored, table
 from tradelens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -165,8 +165,12 @@ def keep_first_of_groups(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataF
     Columns stay as they are.  The numbered rows are written first, so that a
     retried task cannot number them anew.
     """
-    rows = stored(docs.withColumns({"_mark": fingerprint(F.col("text")), "_row": F.monotonically_increasing_id()}))
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    marks = rows.select(F.col("_mark").alias("fingerprint"), order.alias("order"))
-    first = group_near_duplicates(marks, "order", distance).select(F.col("component_id._row").alias("_row")).distinct()
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+
+    def first_rows(docs: DataFrame) -> DataFrame:
+        rows = stored(docs.withColumns({"_mark": fingerprint(F.col("text")), "_row": F.monotonically_increasing_id()}))
+        order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+        marks = rows.select(F.col("_mark").alias("fingerprint"), order.alias("order"))
+        first = group_near_duplicates(marks, "order", distance).select(F.col("component_id._row").alias("_row")).distinct()
+        return rows.join(first, "_row", "left_semi")
+
+    return filter_documents(docs, ("doc_id", "text"), first_rows)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import SPACE_PATTERN, stored, table
+from tradelens.llm.common import SPACE_PATTERN, filter_documents, stored, table
 
 WINDOW_WORDS = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -135,6 +135,11 @@ def judge_quality(measured: DataFrame, spread: float = 4.0, even_rows: int = 200
     )
 
 
+def drop_poor_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the quality rules keep; their columns stay as they are."""
+    return filter_documents(docs, ("lang", "source", "text"), lambda own: judge_quality(measure_quality(own)).where("kept"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "lang", "source", "text")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import chunks, stored, table
+from tradelens.llm.common import chunks, filter_documents, stored, table
 
 LENGTH = 100
 GRAM = 20
@@ -422,7 +422,6 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
     A character that loses some of its bytes goes whole.  Texts without a
     repeat, empty ones included, and all other columns stay as they are.
     """
-    cut = remove_repeats(docs)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -432,4 +431,4 @@ def drop_repeated_text(docs: DataFrame) -> DataFrame:
 
     text = F.when(F.col("n_removed") > 0, decoded("kept")).otherwise(F.col("text"))
     left = (F.col("n_removed") == 0) | (F.length(F.trim(text)) > 0)
-    return cut.withColumn("text", text).where(left).select(*docs.columns)
+    return filter_documents(docs, ("doc_id", "text"), lambda own: remove_repeats(own).withColumn("text", text).where(left))
