@@ -15,6 +15,7 @@ from tradelens.workspace import checkpoint_dir
 SPACES = " \t\n\x0b\f\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -41,11 +42,17 @@ def stored(df: DataFrame) -> DataFrame:
 
     Cuts the lineage, so a lost executor costs a file read and not a new
     computation, and fixes values (row ids, partition numbers) that a retried
-    task could otherwise number anew.
+    task could otherwise number anew.  The shuffle files behind it go at once, as
+    nothing reads them again; Spark would keep them until its next clean-up.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
