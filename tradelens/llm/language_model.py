@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
     backoff = np.zeros(len(own))
     backoff[weights["code"].to_numpy()] = weights["backoff"].to_numpy()
     sent = spark.sparkContext.broadcast((own, backoff, common["key"].to_numpy(), common["pair"].to_numpy()))
-    schema = "row long, key long, learned boolean, doc_id long, n_tokens long, n_known long, base double, score double"
+    schema = "row long, key long, own struct<doc_id:long,n_tokens:long,n_known:long,base:double,score:double>"
     per_token = float(np.log10(room))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,62 +227,53 @@ def score_texts(docs: DataFrame, train: Column, frequent_words: int = FREQUENT_W
             for begin in range(0, batch.num_rows, 500):
                 yield from _text_rows(batch.slice(begin, 500), codes, *sent.value, per_token, once)
 
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "learned")
-    found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left").where("n_tokens is not null or pair is not null")
-    more = F.when(F.col("word").isNull(), F.col("pair")).when(F.col("learned"), -F.col("word")).otherwise(F.col("word") + F.col("pair"))
+    # Rows of texts that the model learned from have odd numbers.
+    row = F.monotonically_increasing_id() * 2 + F.col("learned").cast("int")
+    texts = docs.select(row.alias("row"), "doc_id", "text", "learned")
+    found = texts.mapInArrow(look_up, schema).join(amounts, "key", "left").where("own is not null or pair is not null")
+    in_learned = F.col("row") % 2 == 1
+    more = F.when(F.col("word").isNull(), F.col("pair")).when(in_learned, -F.col("word")).otherwise(F.col("word") + F.col("pair"))
     add = lambda *columns: sum(F.coalesce(F.sum(c), F.lit(0)) for c in columns)
     summed = found.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (add("n_known") + F.count("word")).alias("n_known"),
-        add("base", "word").alias("base_score"), add("score", more).alias("score"))
+        F.max("own.doc_id").alias("doc_id"), F.sum("own.n_tokens").alias("n_tokens"),
+        (add("own.n_known") + F.count("word")).alias("n_known"),
+        add("own.base", "word").alias("base_score"), add("own.score", more).alias("score"))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def _text_rows(batch: pa.RecordBatch, codes: _Codes, seen: np.ndarray, backoff: np.ndarray, common: np.ndarray,
                common_amount: np.ndarray, per_token: float, once: float) -> Iterator[pa.RecordBatch]:
-    """One row with each text's own sums, and a row for every rarer pair and word that must be looked up.
+    """One row with each text's ``own`` sums, then a short one for every rarer pair and word that must be looked up.
 
     The most frequent pairs are summed here, so no hot pair reaches the shuffle.
     """
+    if not batch.num_rows:
+        return
     keys, sizes, totals = [], [], []
     alone = np.log10(seen + 1.0)
-    learned = batch.column("learned").to_pylist()
-    for row, is_learned, text in zip(batch.column("row").to_pylist(), learned, batch.column("text").cast(pa.binary())):
+    for is_learned, text in zip(batch.column("learned").to_pylist(), batch.column("text").cast(pa.binary())):
         own = codes.of(text.as_py())
         before = _before(own)
         pairs = np.sort(_pair_keys(before, own) ^ (0 if is_learned else _ASKED))
         at = np.minimum(np.searchsorted(common, pairs), max(len(common) - 1, 0))
         hit = common[at] == pairs if len(common) else np.zeros(len(pairs), bool)
-        keys += [np.array([_TEXT_KEYS + row], np.int64), pairs[~hit], ~own[own < 0]]
-        sizes.append(sum(map(len, keys[-3:])))
+        keys += [pairs[~hit], ~own[own < 0]]
+        sizes.append(len(keys[-2]) + len(keys[-1]))
         inside = own[own >= 0]
         word_sum = alone[inside].sum()
         base = word_sum - len(own) * per_token
         # The contexts of a text are its own words, its end standing for the start.
         score = len(own) * once - word_sum if is_learned else base + backoff[inside].sum()
         totals.append((len(own), np.count_nonzero(seen[inside]), base, score + common_amount[at[hit]].sum(dtype=np.float64)))
-    if not sizes:
-        return
-    first = np.cumsum(sizes) - sizes
-    rows = np.repeat(batch.column("row").to_numpy(), sizes)
-    empty = np.ones(len(rows), bool)
-    empty[first] = False
-
-    def only_first(values, kind: pa.DataType) -> pa.Array:
-        spread = np.zeros(len(rows), kind.to_pandas_dtype())
-        spread[first] = values
-        return pa.array(spread, kind, mask=empty)
-
-    doc_ids = batch.column("doc_id")
-    missing = np.array([not d.is_valid for d in doc_ids])
-    ids_first = pa.array(np.repeat(doc_ids.fill_null(0).to_numpy(), sizes), mask=empty | np.repeat(missing, sizes))
-    n_tokens, n_known, base, score = zip(*totals)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(rows), pa.array(np.concatenate(keys)), pa.array(np.repeat(learned, sizes)), ids_first,
-         only_first(n_tokens, pa.int64()), only_first(n_known, pa.int64()), only_first(base, pa.float64()),
-         only_first(score, pa.float64())],
-        names=["row", "key", "learned", "doc_id", "n_tokens", "n_known", "base", "score"])
+
+    names = ["row", "key", "own"]
+    rows = batch.column("row").to_numpy()
+    sums = pa.StructArray.from_arrays(
+        [batch.column("doc_id"), *map(pa.array, zip(*totals))], names=["doc_id", "n_tokens", "n_known", "base", "score"])
+    yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(_TEXT_KEYS + rows), sums], names=names)
+    asked = np.concatenate(keys)
+    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(rows, sizes)), pa.array(asked), pa.nulls(len(asked), sums.type)], names=names)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
