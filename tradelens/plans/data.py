@@ -158,4 +158,4 @@ class Marketplace:
 
     @cached_property
     def clustering_base(self) -> DataFrame:
-        return marts.clustering_base(self.rfm_delivered, self.customer_summary)
+        return marts.clustering_base(self.master, self.anchor)

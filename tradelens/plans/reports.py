@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.columns import fractional_days
 from tradelens.operators import analytics, demand, distances, marts, quality, topk, trends
 from tradelens.plans.data import Marketplace
 from tradelens.workspace import checkpoint_dir
@@ -409,10 +410,8 @@ def order_time_features(spark, root):
 
 
 def correlation_matrix(spark, root):
-    m = _m(spark, root)
-    measures = m.master.join(
-        analytics.delivery_intervals(m.orders).select("order_id", "delivery_days"), "order_id", "left"
-    )
+    days = fractional_days("order_purchase_timestamp", "order_delivered_customer_date")
+    measures = _m(spark, root).master.withColumn("delivery_days", days)
     return analytics.correlation_matrix(measures, CORRELATION_COLUMNS)
 
 
