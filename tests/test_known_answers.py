@@ -5,7 +5,7 @@ from math import log2, sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tradelens.operators import analytics, clean, evaluate, features, models, quality, recommend, segments, splits, stats
+from tradelens.operators import analytics, clean, evaluate, features, marts, models, quality, recommend, segments, splits, stats
 from tradelens.sources import raw, sinks
 
 
@@ -187,3 +187,18 @@ def test_shared_baskets_do_not_depend_on_how_a_large_basket_is_cut(spark, monkey
     for size in (1000, 4):
         monkeypatch.setattr(recommend, "TILE", size)
         assert {tuple(r[:2]): r[2] for r in recommend.co_purchase_counts(baskets).collect()} == want
+
+
+def test_people_are_summarised_once_per_order_however_many_categories_it_has(spark):
+    day = "timestamp '2018-01-{:02} 12:00:00'".format
+    master = spark.sql(f"""
+        select * from values
+            ('p1', 'delivered', {day(1)}, 10D, 2D, 12D, 2L, 'SP', array('toys', 'books', 'art')),
+            ('p1', 'canceled', {day(9)}, 30D, 6D, 36D, 4L, 'SP', array('toys')),
+            ('p1', 'delivered', {day(3)}, null, null, null, null, 'SP', null),
+            ('p2', 'canceled', {day(5)}, null, null, null, null, 'RJ', cast(array() as array<string>)),
+            (null, 'delivered', {day(5)}, 5D, 1D, 6D, 1L, 'RJ', array('art'))
+        as t(customer_unique_id, order_status, order_purchase_timestamp, order_item_value, order_freight_value, order_gmv,
+             items_per_order, customer_state, category_set)""")
+    assert rows_of(marts.customer_behavior(master)) == [("p1", 20.0, 4.0, 3), ("p2", None, None, 0)]
+    assert rows_of(marts.clustering_base(master)) == [("p1", 6, 2, 12.0, 3.0, "SP")]
