@@ -65,3 +65,19 @@ def test_monthly_revenue_with_late_orders_lines_and_repeats(spark, tmp_path):
             spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
         got = revenue.monthly_revenue_stream(spark, f"{tmp_path}/shop_orders", f"{tmp_path}/order_items", f"{tmp_path}/run")
         assert {r["month"]: (r["order_count"], round(r["gmv"], 6)) for r in got.collect()} == want
+
+
+def test_revenue_stream_opens_no_more_parts_than_tasks_run_at_once(spark, tmp_path):
+    rows = {"shop_orders": [("a", "c", "delivered", START, None, None, None, None)], "order_items": [("a", 1, "p", "s", None, 2.0, 1.0)]}
+    for name, row in rows.items():
+        spark.createDataFrame(row, RAW_SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    usual = spark.conf.get(keyed_table.PARTITIONS_CONF)
+    spark.conf.set(keyed_table.PARTITIONS_CONF, 40)
+    try:
+        got = revenue.monthly_revenue_stream(spark, f"{tmp_path}/shop_orders", f"{tmp_path}/order_items", f"{tmp_path}/run")
+        assert list(map(tuple, got.collect())) == [("2022-01", 1, 3.0)]
+        assert spark.conf.get(keyed_table.PARTITIONS_CONF) == "40"
+    finally:
+        spark.conf.set(keyed_table.PARTITIONS_CONF, usual)
+    parts = [p for p in (tmp_path / "run/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism

@@ -1,30 +1,23 @@
 """Orders and GMV per purchase month, kept in a table that streams of orders and order lines update.
 
-The stream remembers, per order, its month and the sums of its lines.  A batch
-looks up only the orders it brings something for and passes on by how much
-their month changes, which is added to the table.  An order or a line that
-arrives late, even months after the purchase, is thus counted when it lands,
-and repeated lines count once.  Orders are remembered for good, because a line
-may follow its order at any time.
+The stream remembers, per order, its month and its lines, each with the time of
+the batch that brought it.  A batch looks up only the orders it brings something
+for and passes on by how much their month changes, which is added to the table.
+An order or a line that arrives late, even months after the purchase, is thus
+counted when it lands, and repeated lines count once.  Orders are remembered for
+good, because a line may follow its order at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradelens.functions.columns import month_label
 from tradelens.schemas import RAW_SCHEMAS
 from tradelens.streaming.keyed_table import merger, read_table, run_to_end, total
 
 CHANGE = "month string, order_count long, gmv double"
-#: Month, line numbers seen, valid prices and freights with their sums, and what the table already holds of the order.
-ORDER_STATE = ("month string, lines array<int>, prices int, price double, freights int, freight double, "
-               "counted boolean, counted_gmv double")
 
 
 def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -36,26 +29,26 @@ def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
         line[0].alias("price"), line[1].alias("freight")))
 
 
-def count_order(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in what arrived for one order and return how its month changes."""
-    month, lines, prices, price, freights, freight, counted, before = (
-        state.get if state.exists else (None, [], 0, 0.0, 0, 0.0, False, 0.0))
-    lines = set(lines)
-    for batch in events:
-        for event in batch.itertuples():
-            if isinstance(event.month, str):
-                month = event.month
-            if pd.notna(event.line) and int(event.line) not in lines:
-                lines.add(int(event.line))
-                if pd.notna(event.price):
-                    prices, price = prices + 1, price + float(event.price)
-                if pd.notna(event.freight):
-                    freights, freight = freights + 1, freight + float(event.freight)
-    gmv = price + freight if prices and freights else 0.0
-    if month and (not counted or gmv != before):
-        yield pd.DataFrame({"month": [month], "order_count": [int(not counted)], "gmv": [gmv - before]})
-        counted, before = True, gmv
-    state.update((month, sorted(lines), prices, price, freights, freight, counted, before))
+def _gmv(lines: Column) -> Column:
+    """Valid prices and freights of the lines; 0 unless there is at least one of each."""
+    amounts = F.aggregate(lines, F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(x.price, F.lit(0.0)) + F.coalesce(x.freight, F.lit(0.0)))
+    both = F.exists(lines, lambda x: x.price.isNotNull()) & F.exists(lines, lambda x: x.freight.isNotNull())
+    return F.when(both, amounts).otherwise(0.0)
+
+
+def month_changes(events: DataFrame) -> DataFrame:
+    """By how much each order that a batch of the stream brings something for changes its month."""
+    now = F.current_timestamp()  # one value per batch, also if the batch is replayed
+    known = events.withColumn("seen", now).groupBy("order_id").agg(
+        F.min(F.when(F.col("month").isNotNull(), F.struct("seen", "month"))).alias("order"),
+        F.sort_array(F.collect_set(F.when(F.col("line").isNotNull(), F.struct("line", "seen", "price", "freight")))).alias("all"))
+    # Of a repeated line, the first to arrive counts.
+    first = F.filter("all", lambda x, i: (i == 0) | (F.get("all", i - 1).line != x.line))
+    placed = known.where("order IS NOT NULL").select("order", first.alias("lines"), now.alias("now"))
+    is_new = F.col("order.seen") == F.col("now")
+    before = F.when(is_new, 0.0).otherwise(_gmv(F.filter("lines", lambda x: x.seen != F.col("now"))))
+    changes = placed.select("order.month", is_new.cast("long").alias("order_count"), (_gmv(F.col("lines")) - before).alias("gmv"))
+    return changes.where("order_count > 0 OR gmv != 0")
 
 
 def monthly_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str, work: str,
@@ -64,9 +57,8 @@ def monthly_revenue_stream(spark: SparkSession, orders_dir: str, items_dir: str,
     orders, items = (
         spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
         for name, source in (("shop_orders", orders_dir), ("order_items", items_dir)))
-    changes = order_events(orders, items).groupBy("order_id").applyInPandasWithState(
-        count_order, CHANGE, ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
     table, checkpoint = f"{work}/monthly_revenue", f"{work}/checkpoint"
-    run_to_end(changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    changes = month_changes(order_events(orders, items))
+    run_to_end(spark, changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         merger(table, "month", total("order_count", "gmv"), checkpoint, parts=1)))
     return read_table(spark, table, CHANGE).select("month", "order_count", "gmv")

@@ -42,5 +42,5 @@ def start_review_latest(spark: SparkSession, source_dir: str, table: str, checkp
 
 def review_latest(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every file now in ``source_dir`` (resuming from the checkpoint) and return the table."""
-    run_to_end(start_review_latest(spark, source_dir, table, checkpoint, files_per_trigger))
+    run_to_end(spark, start_review_latest(spark, source_dir, table, checkpoint, files_per_trigger))
     return read_table(spark, table, OUTPUT_SCHEMA).select([c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
