@@ -31,9 +31,10 @@ def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _gmv(lines: Column) -> Column:
     """Valid prices and freights of the lines; 0 unless there is at least one of each."""
-    amounts = F.aggregate(lines, F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(x.price, F.lit(0.0)) + F.coalesce(x.freight, F.lit(0.0)))
+    prices, freights = (F.aggregate(lines[name], F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(x, F.lit(0.0)))
+                        for name in ("price", "freight"))
     both = F.exists(lines, lambda x: x.price.isNotNull()) & F.exists(lines, lambda x: x.freight.isNotNull())
-    return F.when(both, amounts).otherwise(0.0)
+    return F.when(both, prices + freights).otherwise(0.0)
 
 
 def month_changes(events: DataFrame) -> DataFrame:
