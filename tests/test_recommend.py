@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from tradelens.operators import recommend
+from tradelens.plans.modeling import ModelingData
 
 
 def all_pairs(users, items, ids, n):
@@ -48,3 +49,11 @@ def test_top_products_of_a_model(spark, tmp_path, block):
     assert len(got) == known.count()
     for user, best in zip(sorted(got), want):
         assert sorted(got[user], key=lambda p: (-p[1], p[0])) == best
+
+
+def test_interactions_are_worked_out_once_for_the_indices(spark, sf0001, monkeypatch):
+    d = ModelingData(spark, sf0001)
+    monkeypatch.setattr(ModelingData, "key", "interactions-once")
+    assert d.indexed.count() == d.interactions.count()
+    stored = spark.read.parquet(d.path("data", "interactions"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, d.interactions.collect()))
