@@ -51,6 +51,16 @@ def test_top_products_of_a_model(spark, tmp_path, block):
         assert sorted(got[user], key=lambda p: (-p[1], p[0])) == best
 
 
+def test_history_scores_meet_per_person_once(spark):
+    owned = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a"), ("w", "z")], "customer_unique_id string, product_id string")
+    pairs = spark.createDataFrame([("a", "b", 3), ("b", "a", 3), ("a", "c", 2), ("b", "c", 1)],
+                                  "product_id string, other_product_id string, shared_baskets long")
+    scores = recommend._history_scores(owned, pairs)
+    assert sorted(map(tuple, scores.collect())) == [("u", "c", 3), ("v", "b", 3), ("v", "c", 2)]
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("hashpartitioning(customer_unique_id") == 1 and "LeftAnti" not in plan
+
+
 def test_interactions_are_worked_out_once_for_the_indices(spark, sf0001, monkeypatch):
     d = ModelingData(spark, sf0001)
     monkeypatch.setattr(ModelingData, "key", "interactions-once")
