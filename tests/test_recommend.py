@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from tradelens.operators import recommend
+from tradelens.operators.neighbors import top_k_cosine
 from tradelens.plans.modeling import ModelingData
 
 
@@ -61,6 +62,20 @@ def test_history_scores_meet_per_person_once(spark):
     assert plan.count("hashpartitioning(customer_unique_id") == 1 and "LeftAnti" not in plan
 
 
+def test_item_vectors_are_searched_as_floats_and_scored_as_doubles(spark):
+    ratings = spark.createDataFrame([(u, i, 1.0) for u in range(12) for i in range(8) if (u * i) % 3], "user_idx int, item_idx int, rating double")
+    model = ALS(userCol="user_idx", itemCol="item_idx", ratingCol="rating", implicitPrefs=True, rank=4, seed=1).fit(ratings)
+    index = spark.createDataFrame([(i, f"p{i}") for i in range(8)], "item_idx int, product_id string")
+    vectors = recommend.item_factor_vectors(model, index)
+    assert vectors.schema["vec"].dataType.simpleString() == "array<float>"
+    known = {r["product_id"]: np.array(r["vec"], float) for r in vectors.collect()}
+    found = top_k_cosine(vectors, "product_id", "vec", 3, "score").collect()
+    assert len(found) == 3 * len(known)
+    for r in found:
+        a, b = known[r["product_id"]], known[r["other_product_id"]]
+        assert r["score"] == pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b), abs=1e-12)
+
+
 def test_interactions_are_worked_out_once_for_the_indices(spark, sf0001, monkeypatch):
     d = ModelingData(spark, sf0001)
     monkeypatch.setattr(ModelingData, "key", "interactions-once")
