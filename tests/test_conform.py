@@ -16,3 +16,8 @@ def test_gaps_take_learned_values(spark):
 def test_orders_conform(spark, sf0001):
     orders = modeling.conform_features(spark, sf0001)
     assert orders.where("customer_state is null or items_per_order is null or order_freight_value is null").count() == 0
+
+
+def test_orders_conform_from_stored_facts(spark, sf0001):
+    files = modeling.conform_features(spark, sf0001).inputFiles()
+    assert files and all("/order_facts/" in name for name in files)
