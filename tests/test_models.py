@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tradelens.operators.models import CLASSIFIERS
+from tradelens.operators.models import CLASSIFIERS, random_forest_regressor
 from tradelens.plans import modeling
 
 
@@ -81,3 +82,13 @@ def test_everyone_gets_a_segment(spark, sf001):
     people = modeling.assign_segments(spark, sf001)
     assert people.count() == modeling.clustering_base(spark, sf001).count()
     assert people.where("segment is null or cluster not between 0 and 5").count() == 0
+
+
+def test_forest_growth_changes_no_tree(spark):
+    rows = [(Vectors.dense(i % 17, i % 5), float(i * i % 101)) for i in range(400)]
+    points = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    forest = random_forest_regressor().setNumTrees(5)
+    assert forest.getCacheNodeIds()
+    plain = forest.copy({forest.cacheNodeIds: False, forest.maxMemoryInMB: 256})
+    grown, expected = ([t.toDebugString.partition("\n")[2] for t in f.fit(points).trees] for f in (forest, plain))
+    assert grown == expected
