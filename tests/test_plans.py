@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tradelens.plans import recommending, reports
+from tradelens.plans.modeling import ORDER_FACTS, ModelingData
 
 JOBS = [
     reports.dashboard_monthly_revenue, reports.master_orders, reports.customer_summary, reports.revenue_trend,
@@ -34,3 +35,12 @@ def test_dashboard_pushes_date_filter_to_scan(spark, sf0001):
 def test_per_person_top_k_limits_before_shuffle(spark, sf0001):
     plan = plan_of(reports.purchase_history(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_facts_for_models_shuffle_little(spark, sf0001):
+    d = ModelingData(spark, sf0001)
+    plan = plan_of(d.master.select(*ORDER_FACTS))
+    assert "review_score" in plan and "review_comment" not in plan
+    # Lines are shuffled by order once, and so are payments.
+    assert plan_of(d.payment_rollup).count("Exchange hashpartitioning") == 1
+    assert "order_item_id#" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
