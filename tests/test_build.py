@@ -30,6 +30,14 @@ def test_batch_build_counts_match_layers(spark, sf0001):
     assert sum(out[("features", f"clustering/{p}")] for p in ("train", "val", "test")) == out[("gold", "clustering_base")]
 
 
+def test_gold_keeps_the_pairs_that_indexing_reads(spark, sf0001):
+    rows = {r["dataset"]: r["rows"] for r in build.build_gold_datasets(spark, sf0001).collect()}
+    wh = build.Warehouse(spark, sf0001)
+    keys = ["customer_unique_id", "product_id"]
+    pairs, indexed = (wh.read("gold", name).select(*keys) for name in ("interactions", "indexed_interactions"))
+    assert pairs.count() == rows["indexed_interactions"] and pairs.exceptAll(indexed).isEmpty()
+
+
 def test_routing_assigns_every_raw_file(spark, sf0001):
     routed = {r["file_name"]: r["table_name"] for r in build.route_landing_files(spark, sf0001).collect()}
     assert routed == {f"{t}.parquet": t for t in RAW_TABLES}
