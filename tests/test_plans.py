@@ -44,3 +44,19 @@ def test_facts_for_models_shuffle_little(spark, sf0001):
     # Lines are shuffled by order once, and so are payments.
     assert plan_of(d.payment_rollup).count("Exchange hashpartitioning") == 1
     assert "order_item_id#" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_history_is_scored_only_for_people_without_a_factor(spark, sf0001, monkeypatch):
+    scored = []
+
+    def history(interactions, baskets, n):
+        scored.append(interactions)
+        return spark.createDataFrame([], "customer_unique_id string, rank int, product_id string, score long")
+
+    monkeypatch.setattr(recommending.recommend, "recommend_from_history", history)
+    recommending.recommend_for_users(spark, sf0001)
+    d = ModelingData(spark, sf0001)
+    people = {r[0] for r in scored[0].select("customer_unique_id").distinct().collect()}
+    trained = {r[0] for r in d.indexed.where("split = 'train'").select("customer_unique_id").distinct().collect()}
+    every = {r[0] for r in d.interactions.select("customer_unique_id").distinct().collect()}
+    assert people and people == every - trained
