@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
+import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tradelens.operators.models import CLASSIFIERS, random_forest_regressor
+from tradelens.operators.models import CLASSIFIERS, grid, random_forest_regressor, tune_holdout, tune_kfold
 from tradelens.plans import modeling
 
 
@@ -92,3 +97,26 @@ def test_forest_growth_changes_no_tree(spark):
     plain = forest.copy({forest.cacheNodeIds: False, forest.maxMemoryInMB: 256})
     grown, expected = ([t.toDebugString.partition("\n")[2] for t in f.fit(points).trees] for f in (forest, plain))
     assert grown == expected
+
+
+class OwnProperties(Evaluator):
+    """Scores 1 if a Spark property keeps its value while another thread sets it too."""
+
+    def __init__(self):
+        super().__init__()
+        self.both = threading.Barrier(2, timeout=60)
+
+    def _evaluate(self, dataset):
+        context, name = dataset.sparkSession.sparkContext, threading.current_thread().name
+        self.both.wait()
+        context.setLocalProperty("tradelens.test", name)
+        self.both.wait()
+        return float(context.getLocalProperty("tradelens.test") == name)
+
+
+@pytest.mark.parametrize("tune", [tune_holdout, tune_kfold])
+def test_settings_fitted_at_once_share_no_properties(spark, tune):
+    points = spark.createDataFrame([(Vectors.dense(i % 3, i % 5), float(i % 2)) for i in range(60)], ["features", "label"])
+    bayes = NaiveBayes()
+    _, scores = tune(points, bayes, grid(bayes, smoothing=[0.5, 1.0]), OwnProperties(), parallelism=2)
+    assert [score for _, score in scores] == [1.0, 1.0]
