@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tradelens.operators.models import CLASSIFIERS, grid, random_forest_regressor, tune_holdout, tune_kfold
+from tradelens.operators.models import CLASSIFIERS, condense, grid, random_forest_regressor, tune_holdout, tune_kfold
 from tradelens.plans import modeling
 
 
@@ -120,3 +122,24 @@ def test_settings_fitted_at_once_share_no_properties(spark, tune):
     bayes = NaiveBayes()
     _, scores = tune(points, bayes, grid(bayes, smoothing=[0.5, 1.0]), OwnProperties(), parallelism=2)
     assert [score for _, score in scores] == [1.0, 1.0]
+
+
+def test_condensed_rows_stand_for_all(spark):
+    rows = [(Vectors.dense(i % 7, i % 2), float(i % 3 == 0)) for i in range(1000)] + [(Vectors.dense(9, 9), 1.0)]
+    points = spark.createDataFrame(rows, ["features", "label"])
+    few = condense(points, 100).collect()
+    weights, expected = Counter(), Counter((tuple(f), label) for f, label in rows)
+    for r in few:
+        weights[tuple(r["features"]), r["label"]] += r["weight"]
+    assert weights == pytest.approx(expected)
+    assert len(few) <= 100 + len(expected) and max(r["weight"] for r in few) <= 11
+    assert {r["weight"] for r in condense(points, 5000).collect()} == {1.0} and condense(points, 5000).count() == len(rows)
+
+
+@pytest.mark.parametrize("name", ["logistic_regression", "naive_bayes", "decision_tree"])
+def test_condensed_rows_fit_the_same_model(spark, name):
+    rows = [(Vectors.dense(i % 7, i % 5), float(i % 7 + i % 5 + i * i % 11 > 9)) for i in range(6000)]
+    points = spark.createDataFrame(rows, ["features", "label"])
+    plain, condensed = (CLASSIFIERS[name]().fit(condense(points, pieces)).transform(points) for pieces in (6000, 3000))
+    chances = [[r["probability"][1] for r in p.orderBy(vector_to_array("features")).select("probability").collect()] for p in (plain, condensed)]
+    assert chances[1] == pytest.approx(chances[0], abs=1e-3)
