@@ -82,3 +82,16 @@ def test_interactions_are_worked_out_once_for_the_indices(spark, sf0001, monkeyp
     assert d.indexed.count() == d.interactions.count()
     stored = spark.read.parquet(d.path("data", "interactions"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, d.interactions.collect()))
+
+
+def test_people_with_equal_vectors_are_searched_once(spark, monkeypatch):
+    bought = [(u, u % 4, 1.0) for u in range(40)] + [(40, i, 1.0) for i in range(4)]
+    ratings = spark.createDataFrame(bought, "user_idx int, item_idx int, rating double")
+    model = ALS(userCol="user_idx", itemCol="item_idx", ratingCol="rating", implicitPrefs=True, rank=3, seed=1).fit(ratings)
+    assert model.userFactors.select("features").distinct().count() == 5
+    searched = []
+    frame = type(ratings)
+    search = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *a, **kw: searched.append(rows.count()) or search(rows, *a, **kw))
+    best = recommend.top_products(model, ratings, 2).groupBy("user_idx").count().collect()
+    assert searched == [5] and sorted(map(tuple, best)) == [(u, 2) for u in range(41)]
